@@ -196,7 +196,8 @@ def air_quality_dashboard(spark: SparkSession, root: str) -> DataFrame:
     extremes = towns.agg(
         F.min_by("city", F.struct(F.lit(0.0) - F.col("r"), F.col("city"))).alias("worst_city"),
         F.min_by("city", F.struct(F.col("r"), F.col("city"))).alias("best_city"))
-    return summary.crossJoin(extremes).select(
+    # both sides are one-row aggregates: pair them by a constant key
+    return summary.withColumn("_k", F.lit(1)).join(extremes.withColumn("_k", F.lit(1)), "_k").select(
         "first_date", "last_date", F.datediff("last_date", "first_date").alias("days"), "measures", "cities",
         "stations", "mean_pm25", "mean_pm10", "mean_no2", "mean_o3", "info_exceedances", "alert_exceedances",
         "worst_city", "best_city")
