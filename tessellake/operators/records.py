@@ -88,3 +88,26 @@ def dense_keys(df: DataFrame, order_col: str, key_col: str, start: int = 1, buck
     return numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket") \
         .withColumn(key_col, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint")) \
         .drop("_bucket", "_local", "_offset")
+
+
+def positions_within(df: DataFrame, by: list[str], order: list[Column], lead_value: str, out: str = "position",
+                     buckets: int = 32) -> DataFrame:
+    """1-based position of each row inside its ``by`` group in ``order`` (a total order).
+
+    ``lead_value`` is the numeric first sort key.  Rows are numbered inside
+    range buckets of that key and shifted by the size of all earlier buckets
+    of the same group, so a large group is spread over many tasks instead of
+    one window partition.  Equal to ``row_number()`` over the group.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(b for b in df.approxQuantile(lead_value, probs, 0.001) if b is not None))
+    bucket = F.lit(0)
+    for i, b in enumerate(bounds):
+        bucket = F.when(F.col(lead_value) > F.lit(b), F.lit(i + 1)).otherwise(bucket)
+    tagged = df.withColumn("_pb", bucket)
+    local = tagged.withColumn("_pl", F.row_number().over(Window.partitionBy(*by, "_pb").orderBy(*order)))
+    sizes = tagged.groupBy(*by, "_pb").agg(F.count(F.lit(1)).alias("_pn"))
+    offsets = sizes.withColumn("_po", F.coalesce(F.sum("_pn").over(
+        Window.partitionBy(*by).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return local.join(offsets.select(*by, "_pb", "_po"), [*by, "_pb"]) \
+        .withColumn(out, (F.col("_po") + F.col("_pl")).cast("int")).drop("_pb", "_pl", "_po")
