@@ -18,11 +18,13 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellake.functions import distributions as dist
 from tessellake.operators.ranking import running_totals
+from tessellake.session import ship_package
 from tessellake.sources.lake import Lake, list_dirs, write_text_file
 from tessellake.sources.tables import read_table
 
@@ -444,3 +446,102 @@ def model_registry_batch_score(spark: SparkSession, root: str) -> DataFrame:
     scored = scorer.transform(crops(spark, root))
     return scored.select("area", "item", "year", LABEL, F.lit(latest).cast("int").alias("version"),
                          F.col("prediction").alias("predicted_yield"))
+
+
+def _forest_nodes(spark: SparkSession, model_path: str) -> list[dict]:
+    """Node tables of a saved forest, one dict of arrays per tree (size bounded by trees x nodes)."""
+    stage_dirs = [d for d in list_dirs(spark, f"{model_path}/stages") if "RandomForest" in d]
+    data = spark.read.parquet(f"{model_path}/stages/{stage_dirs[0]}/data")
+    rows = data.select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+                       "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
+                       "nodeData.split.numCategories").collect()
+    trees: dict[int, dict] = {}
+    for r in rows:
+        t = trees.setdefault(r["treeID"], {})
+        t[r["id"]] = r
+    out = []
+    for tid in sorted(trees):
+        t = trees[tid]
+        size = max(t) + 1
+        arr = {"pred": np.zeros(size), "left": -np.ones(size, dtype=int), "right": -np.ones(size, dtype=int),
+               "feat": np.zeros(size, dtype=int), "thr": np.zeros(size), "cat": np.zeros(size, dtype=bool),
+               "cats": {}}
+        for i, r in t.items():
+            arr["pred"][i], arr["left"][i], arr["right"][i] = r["prediction"], r["leftChild"], r["rightChild"]
+            arr["feat"][i] = r["featureIndex"]
+            vals = r["leftCategoriesOrThreshold"] or [0.0]
+            if r["numCategories"] is not None and r["numCategories"] >= 0:
+                arr["cat"][i] = True
+                arr["cats"][i] = set(vals)
+            else:
+                arr["thr"][i] = vals[0]
+        out.append(arr)
+    return out
+
+
+def _saabas(trees: list[dict], x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Path attribution for a forest: bias + sum of contributions equals the mean leaf value per row."""
+    m, p = x.shape
+    contrib = np.zeros((m, p))
+    bias = np.zeros(m)
+    pred = np.zeros(m)
+    rows = np.arange(m)
+    for t in trees:
+        node = np.zeros(m, dtype=int)
+        bias += t["pred"][0]
+        while True:
+            inner = t["left"][node] >= 0
+            if not inner.any():
+                break
+            r, nd = rows[inner], node[inner]
+            f = t["feat"][nd]
+            v = x[r, f]
+            go_left = np.where(t["cat"][nd], [v_ in t["cats"].get(n_, ()) for v_, n_ in zip(v, nd)], v <= t["thr"][nd])
+            nxt = np.where(go_left, t["left"][nd], t["right"][nd])
+            np.add.at(contrib, (r, f), t["pred"][nxt] - t["pred"][nd])
+            node[inner] = nxt
+        pred += t["pred"][node]
+    k = len(trees)
+    return bias / k, contrib / k, pred / k
+
+
+def crop_yield_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Additive per-row feature contributions of the yield forest, and mean absolute contribution per feature.
+
+    Contributions follow each row's path in every tree (Saabas attribution):
+    the root value is the bias and each split adds the change in node value to
+    the split's feature, so bias + contributions = prediction for every row.
+    Per-row contributions are written to ``analysis/crop_yield_contributions``;
+    the returned table ranks features by mean absolute contribution.
+    """
+    ship_package(spark)
+    data = with_split(spark, root)
+    model = fit_regressor(data.filter(F.col("split") == "train"))
+    path = Lake(spark).path("models/crop_yield_explained/v=" + str(int(time.time() * 1000)))
+    model.write().overwrite().save(path)
+    trees = _forest_nodes(spark, path)
+    names = feature_names(model, data)
+    shared = spark.sparkContext.broadcast(trees)
+    feats = model.transform(data).select("area", "item", "year", LABEL, "prediction",
+                                         vector_to_array("features").alias("x"))
+
+    def explain(batches):
+        forest = shared.value
+        for pdf in batches:
+            x = np.array(pdf["x"].tolist(), dtype=np.float64)
+            bias, contrib, pred = _saabas(forest, x)
+            out = pdf.drop(columns=["x"])
+            out["bias"] = bias
+            out["contributions"] = list(contrib)
+            out["explained_prediction"] = pred
+            yield out
+
+    rows = feats.mapInPandas(explain, f"area string, item string, year int, {LABEL} bigint, prediction double, "
+                                      "bias double, contributions array<double>, explained_prediction double")
+    written = Lake(spark).publish_and_read(rows, "analysis/crop_yield_contributions")
+    means = written.select(F.posexplode("contributions").alias("i", "c")).groupBy("i") \
+        .agg(F.avg(F.abs("c")).alias("mean_abs_contribution"))
+    lookup = spark.createDataFrame(list(enumerate(names)), "i int, feature string")
+    ranked = means.join(F.broadcast(lookup), "i").select("feature", "mean_abs_contribution")
+    return ranked.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("mean_abs_contribution"), F.asc("feature"))).cast("int"))

@@ -400,3 +400,24 @@ def order_amount_sampling_distribution(spark: SparkSession, root: str, n: int =
     sampled = draws.join(numbered.select("idx", "total_amount"), "idx")
     return sampled.groupBy((F.col("replicate") + 1).cast("int").alias("replicate")) \
         .agg(F.avg("total_amount").alias("sample_mean"))
+
+
+ORDER_DOC = "array<struct<order_id:bigint,order_ts:timestamp_ntz,product_id:int,quantity:int,total_amount:double>>"
+
+
+def customer_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean customer with its orders nested as an array, exported as JSON Lines.
+
+    Orders are grouped per customer before the join, so the join sees one row
+    per customer on each side; a customer's array holds all of its orders.
+    """
+    orders = silver_orders_df(spark, root)
+    nested = orders.groupBy("customer_id").agg(F.array_sort(F.collect_list(
+        F.struct("order_ts", "order_id", "product_id", "quantity", "total_amount"))).alias("_o"))
+    nested = nested.select("customer_id", F.transform("_o", lambda o: F.struct(
+        o["order_id"].alias("order_id"), o["order_ts"].alias("order_ts"), o["product_id"].alias("product_id"),
+        o["quantity"].alias("quantity"), o["total_amount"].alias("total_amount"))).alias("orders"))
+    docs = silver_customers_df(spark, root).select("customer_id", "country").join(nested, "customer_id", "left") \
+        .select("customer_id", "country", F.coalesce("orders", F.array().cast(ORDER_DOC)).alias("orders"))
+    path = Lake(spark).publish(docs, "exports/customer_order_documents", fmt="json")
+    return spark.read.schema(f"customer_id bigint, country string, orders {ORDER_DOC}").json(path)
