@@ -159,32 +159,53 @@ def document_text_search(spark: SparkSession, root: str, k: int = 10) -> DataFra
 def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """All document pairs with TF-IDF cosine similarity strictly above ``threshold`` (exact).
 
-    Prefix filtering (all-pairs similarity join): weights are L2-normalised
-    and each document's terms ordered rarest first; a document only indexes
-    the leading terms whose remaining suffix could still reach the threshold.
-    Two documents sharing no such prefix term have cosine <= threshold, so
-    candidates are pairs sharing a (rare) prefix term, not all pairs under a
-    common term.  Candidates are then scored exactly.
+    Prefix filtering with a suffix bound.  Weights are L2-normalised and each
+    document's terms ordered rarest first; its prefix is the leading terms
+    while the mass from there to the end still exceeds threshold², so the
+    remaining suffix has norm at most ``threshold``.  For a pair (a, b):
+
+    * K, the dot product over terms in either prefix, comes from probing each
+      prefix term against the documents holding it (a rare-term join, never
+      all pairs under a common term);
+    * the rest of the dot product only involves terms in both suffixes and is
+      at most sqrt(s_a * s_b), the product of the suffix norms.
+
+    Pairs with K + sqrt(s_a * s_b) <= threshold are dropped (this includes
+    every pair no probe finds); the few survivors get their suffix-suffix part
+    computed exactly.
     """
+    t2 = threshold * threshold
     wts = term_weights(spark, root).select("doc_id", "term", "tfidf", "df")
     norms = wts.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
     unit = wts.join(norms, "doc_id").filter(F.col("norm") > 0) \
         .select("doc_id", "term", "df", (F.col("tfidf") / F.col("norm")).alias("w"))
-    # remaining mass from this term to the end of the rare-first order (within one document)
+    # mass from this term to the end of the rare-first order, within one document
     suffix = Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("term")) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    ranked = unit.withColumn("rest", F.sum(F.col("w") * F.col("w")).over(suffix))
-    prefix = ranked.filter(F.col("rest") > threshold * threshold - 1e-12).select("doc_id", "term")
-    a = prefix.withColumnRenamed("doc_id", "doc_a")
-    b = unit.select(F.col("doc_id").alias("doc_b"), "term")
-    cand = a.join(b, "term").filter(F.col("doc_a") != F.col("doc_b")) \
-        .select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b")).distinct()
-    ua = unit.select(F.col("doc_id").alias("doc_a"), "term", F.col("w").alias("wa"))
-    ub = unit.select(F.col("doc_id").alias("doc_b"), "term", F.col("w").alias("wb"))
-    dots = cand.join(ua, "doc_a").join(ub, ["doc_b", "term"]) \
-        .groupBy("doc_a", "doc_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("cosine"))
-    return dots.filter(F.col("cosine") > threshold).select("doc_a", "doc_b", F.least(F.col("cosine"), F.lit(1.0))
-                                                           .alias("cosine"))
+    ranked = unit.withColumn("in_prefix", F.sum(F.col("w") * F.col("w")).over(suffix) > t2 - 1e-12) \
+        .select("doc_id", "term", "w", "in_prefix").checkpoint()
+    tail = ranked.groupBy("doc_id").agg(F.sum(F.when(~F.col("in_prefix"), F.col("w") * F.col("w"))
+                                              .otherwise(0.0)).alias("s"))
+    probe = ranked.filter("in_prefix").select(F.col("doc_id").alias("p"), "term", F.col("w").alias("wp"))
+    other = ranked.select(F.col("doc_id").alias("o"), "term", F.col("w").alias("wo"),
+                          F.col("in_prefix").alias("o_prefix"))
+    # a term in both prefixes is seen from both sides: keep it once
+    hits = probe.join(other, "term").filter((F.col("p") != F.col("o")) & (~F.col("o_prefix") | (F.col("p") < F.col("o"))))
+    known = hits.groupBy(F.least("p", "o").alias("doc_a"), F.greatest("p", "o").alias("doc_b")) \
+        .agg(F.sum(F.col("wp") * F.col("wo")).alias("k"))
+    ta, tb = tail.select(F.col("doc_id").alias("doc_a"), F.col("s").alias("sa")), \
+        tail.select(F.col("doc_id").alias("doc_b"), F.col("s").alias("sb"))
+    alive = known.join(ta, "doc_a").join(tb, "doc_b") \
+        .filter(F.col("k") + F.sqrt(F.col("sa") * F.col("sb")) > threshold).select("doc_a", "doc_b", "k").checkpoint()
+    sfx = ranked.filter(~F.col("in_prefix"))
+    sa = sfx.select(F.col("doc_id").alias("doc_a"), "term", F.col("w").alias("wa"))
+    sb = sfx.select(F.col("doc_id").alias("doc_b"), "term", F.col("w").alias("wb"))
+    rest = alive.join(sa, "doc_a").join(sb, ["doc_b", "term"]) \
+        .groupBy("doc_a", "doc_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("r"))
+    scored = alive.join(rest, ["doc_a", "doc_b"], "left") \
+        .select("doc_a", "doc_b", (F.col("k") + F.coalesce("r", F.lit(0.0))).alias("cosine"))
+    return scored.filter(F.col("cosine") > threshold) \
+        .select("doc_a", "doc_b", F.least(F.col("cosine"), F.lit(1.0)).alias("cosine"))
 
 
 def encode_sequences(spark: SparkSession, root: str, max_words: int = 1000, max_len: int = 50) -> DataFrame:
