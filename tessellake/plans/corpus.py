@@ -272,7 +272,9 @@ def text_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
                             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                             LogisticRegression(labelCol="quality", featuresCol="features", regParam=0.01,
                                                maxIter=100)])
-    model = pipe.fit(data.filter(F.col("split") == "train").withColumn("quality", F.col("quality").cast("double")))
+    # rows without a quality label are scored but not trained on
+    train = data.filter((F.col("split") == "train") & F.col("quality").isNotNull())
+    model = pipe.fit(train.withColumn("quality", F.col("quality").cast("double")))
     scored = model.transform(data).select(
         "doc_id", "split", F.col("quality").cast("int"),
         vector_to_array("probability")[1].alias("probability"))
