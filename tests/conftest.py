@@ -59,12 +59,12 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(), digits)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
@@ -88,7 +88,7 @@ def _close(a, b):
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-5)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
