@@ -77,7 +77,7 @@ def _regression_metrics(pred: DataFrame, label: str = LABEL, by: str = "split")
                         (1 - F.col("_sse") / (F.col("_var") * F.col("rows"))).alias("r2"))
 
 
-def fit_regressor(train: DataFrame, trees: int = 60, depth: int = 12) -> PipelineModel:
+def fit_regressor(train: DataFrame, trees: int = 30, depth: int = 12) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=depth, seed=SEED,
                                subsamplingRate=1.0, featureSubsetStrategy="onethird")
     return Pipeline(stages=[*feature_stages(), rf]).fit(train)

@@ -25,27 +25,45 @@ CUSTOMER_FIELDS = ["first_name", "last_name", "email", "phone", "age", "country"
 
 # ---------------------------------------------------------------- silver builders
 
-def build_silver_orders(bronze: DataFrame) -> DataFrame:
+SILVER_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "order_ts",
+                        "order_date", "channel", "payment_method", "discount_applied", "shipping_cost", "landed_at"]
+# raw columns each silver column is derived from (besides the keys the rules always need)
+_SILVER_SOURCES = {"quantity": ["quantity"], "unit_price": ["unit_price"],
+                   "total_amount": ["quantity", "unit_price", "total_amount"], "order_date": [],
+                   "order_ts": [], "order_id": [], "customer_id": [], "landed_at": []}
+
+
+def build_silver_orders(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest landing per order, bad ids and dates dropped, amounts repaired.
 
     Dedupe runs first (the latest landing is the truth), then rows without a
     customer or with an unparsable ``order_ts`` are dropped.  Negative quantity
-    and unit price become 0 and the total is recomputed from them.
+    and unit price become 0 and the total is recomputed from them.  Passing
+    ``columns`` keeps only those silver columns, and only their raw sources
+    are read and shuffled.
     """
-    latest = latest_per_key(bronze, ["order_id"], [F.col("landed_at")])
+    wanted = columns or SILVER_ORDER_COLUMNS
+    raw = {"order_id", "landed_at", "customer_id", "order_ts"}
+    for c in wanted:
+        raw.update(_SILVER_SOURCES.get(c, [c]))
+    latest = latest_per_key(bronze.select(*[c for c in bronze.columns if c in raw]), ["order_id"],
+                            [F.col("landed_at")])
     ts = parse_timestamp("order_ts", ORDER_TS)
     qty = F.when(F.col("quantity") < 0, F.lit(0)).otherwise(F.col("quantity"))
     price = F.when(F.col("unit_price") < 0, F.lit(0.0)).otherwise(F.col("unit_price"))
-    total = F.when(price.isNotNull(), F.round(qty * price, 2)).otherwise(F.col("total_amount"))
+    exprs = {
+        "order_id": F.col("order_id"), "customer_id": F.col("customer_id"), "product_id": F.col("product_id"),
+        "quantity": qty.cast("int"), "unit_price": price.cast("double"),
+        "total_amount": F.when(price.isNotNull(), F.round(qty * price, 2)).otherwise(F.col("total_amount"))
+        .cast("double"),
+        "order_ts": F.col("_ts"), "order_date": F.to_date("_ts"), "channel": F.lower(F.trim("channel")),
+        "payment_method": F.col("payment_method"), "discount_applied": F.col("discount_applied"),
+        "shipping_cost": F.col("shipping_cost"), "landed_at": F.col("landed_at"),
+    }
     return (latest
             .withColumn("_ts", ts)
             .filter(F.col("customer_id").isNotNull() & F.col("_ts").isNotNull())
-            .select("order_id", "customer_id", "product_id",
-                    qty.cast("int").alias("quantity"), price.cast("double").alias("unit_price"),
-                    total.cast("double").alias("total_amount"),
-                    F.col("_ts").alias("order_ts"), F.to_date("_ts").alias("order_date"),
-                    F.lower(F.trim("channel")).alias("channel"), "payment_method",
-                    "discount_applied", "shipping_cost", "landed_at"))
+            .select(*[exprs[c].alias(c) for c in wanted]))
 
 
 def email_hash(col: Column) -> Column:
@@ -119,8 +137,8 @@ def bronze_customers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shop_customers")
 
 
-def silver_orders_df(spark: SparkSession, root: str) -> DataFrame:
-    return build_silver_orders(bronze_orders(spark, root))
+def silver_orders_df(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return build_silver_orders(bronze_orders(spark, root), columns)
 
 
 def silver_customers_df(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +181,8 @@ def customer_upsert(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- customer gold
 
 def customer_metrics_df(spark: SparkSession, root: str) -> DataFrame:
-    buys = purchases(silver_orders_df(spark, root))
+    buys = purchases(silver_orders_df(spark, root, ["customer_id", "total_amount", "discount_applied",
+                                                     "shipping_cost", "order_date"]))
     per_customer = buys.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("net_amount").alias("total_spent"),
@@ -188,7 +207,8 @@ def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per product: orders, net revenue, mean unit price and distinct buyers."""
-    orders = silver_orders_df(spark, root).withColumn("net_amount", net_amount())
+    orders = silver_orders_df(spark, root, ["product_id", "customer_id", "unit_price", "total_amount",
+                                            "discount_applied", "shipping_cost"]).withColumn("net_amount", net_amount())
     perf = orders.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("total_sales"),
         F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("total_revenue"),
@@ -199,7 +219,8 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, purchases, distinct buyers and mean purchase value per calendar month."""
-    buys = purchases(silver_orders_df(spark, root))
+    buys = purchases(silver_orders_df(spark, root, ["customer_id", "total_amount", "discount_applied",
+                                                     "shipping_cost", "order_date"]))
     monthly = buys.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.sum("net_amount").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_transactions"),
@@ -212,7 +233,8 @@ def country_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per country: customers, their net revenue, value per customer, consent rate."""
     people = customer_upsert_df(spark, root).select(
         "customer_id", F.coalesce("country", F.lit("Unknown")).alias("country"), "marketing_consent")
-    spend = purchases(silver_orders_df(spark, root)).groupBy("customer_id") \
+    spend = purchases(silver_orders_df(spark, root, ["customer_id", "total_amount", "discount_applied",
+                                                      "shipping_cost"])).groupBy("customer_id") \
         .agg(F.sum("net_amount").alias("spent"))
     joined = people.join(spend, "customer_id", "left")
     stats = joined.groupBy("country").agg(
@@ -268,27 +290,32 @@ def _gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def sales_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and distinct orders per order day (gold)."""
-    return _gold(spark, sales_by_day_df(silver_orders_df(spark, root)), "sales_by_day")
+    orders = silver_orders_df(spark, root, ["order_id", "order_date", "total_amount"])
+    return _gold(spark, sales_by_day_df(orders), "sales_by_day")
 
 
 def top_products_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest revenue (gold)."""
-    return _gold(spark, top_products_revenue_df(silver_orders_df(spark, root)), "top_products_revenue")
+    orders = silver_orders_df(spark, root, ["product_id", "quantity", "total_amount"])
+    return _gold(spark, top_products_revenue_df(orders), "top_products_revenue")
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
     """Average value per order over all orders with a known total (gold)."""
-    return _gold(spark, average_order_value_df(silver_orders_df(spark, root)), "average_order_value")
+    orders = silver_orders_df(spark, root, ["total_amount"])
+    return _gold(spark, average_order_value_df(orders), "average_order_value")
 
 
 def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and orders per normalised sales channel (gold)."""
-    return _gold(spark, revenue_by_channel_df(silver_orders_df(spark, root)), "revenue_by_channel")
+    orders = silver_orders_df(spark, root, ["channel", "total_amount"])
+    return _gold(spark, revenue_by_channel_df(orders), "revenue_by_channel")
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders and buyers per customer country (gold)."""
-    df = revenue_by_country_df(silver_orders_df(spark, root), silver_customers_df(spark, root))
+    orders = silver_orders_df(spark, root, ["customer_id", "total_amount"])
+    df = revenue_by_country_df(orders, silver_customers_df(spark, root))
     return _gold(spark, df, "revenue_by_country")
 
 

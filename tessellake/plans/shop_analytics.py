@@ -156,7 +156,7 @@ def clean_sales_orders(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- customer behaviour
 
 def churn_features_df(spark: SparkSession, root: str) -> DataFrame:
-    orders = silver_orders_df(spark, root)
+    orders = silver_orders_df(spark, root, ["customer_id", "order_id", "product_id", "total_amount", "order_ts"])
     latest = orders.agg(F.max("order_ts")).first()[0]
     per = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"), F.count_distinct("product_id").alias("products"),
@@ -175,7 +175,7 @@ def churn_features(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's orders with the previous order, the gap in whole days and the amount change."""
-    orders = silver_orders_df(spark, root).select("customer_id", "order_id", "order_ts", "total_amount")
+    orders = silver_orders_df(spark, root, ["customer_id", "order_id", "order_ts", "total_amount"])
     seq = previous_in_sequence(orders, "customer_id", ["order_ts", "order_id"],
                                ["order_id", "order_ts", "total_amount"], F.date_trunc("month", "order_ts"))
     change = F.col("total_amount") - F.col("prev_total_amount")
@@ -197,7 +197,7 @@ def order_value_bands(spark: SparkSession, root: str) -> DataFrame:
     for name, lo, hi in reversed(BANDS):
         cond = (t >= lo) if hi is None else ((t >= lo) & (t < hi))
         band = F.when(cond, F.lit(name)).otherwise(band)
-    orders = silver_orders_df(spark, root).withColumn("band", band)
+    orders = silver_orders_df(spark, root, ["total_amount"]).withColumn("band", band)
     return orders.groupBy("band").agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(F.when(F.col("band") != "other", t)), F.lit(0.0)).alias("revenue"))
@@ -209,7 +209,8 @@ def channel_payment_crosstab(spark: SparkSession, root: str) -> DataFrame:
     The grid of observed channels and methods comes from a pivot (the method
     list is bounded by the categories present), then is unpivoted back.
     """
-    orders = silver_orders_df(spark, root).withColumn("payment_method", F.coalesce("payment_method", F.lit("unknown")))
+    orders = silver_orders_df(spark, root, ["channel", "payment_method"]) \
+        .withColumn("payment_method", F.coalesce("payment_method", F.lit("unknown")))
     methods = [r[0] for r in orders.select("payment_method").distinct().collect()]
     wide = orders.groupBy("channel").pivot("payment_method", methods).agg(F.count(F.lit(1)))
     long = wide.select("channel", F.explode(F.array(*[
@@ -223,7 +224,7 @@ def channel_payment_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def visitors_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Customers seen on the site who never placed a clean order, with visit count and last visit."""
     visits = build_silver_visits(read_table(spark, root, "site_visits")).filter(F.col("customer_id").isNotNull())
-    buyers = silver_orders_df(spark, root).select("customer_id")
+    buyers = silver_orders_df(spark, root, ["customer_id"])
     return visits.join(buyers, "customer_id", "left_anti").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("visits"), F.max("ts").alias("last_visit"))
 
@@ -343,7 +344,8 @@ def consent_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def order_amount_welch_test(spark: SparkSession, root: str) -> DataFrame:
     """Welch's t test of mean order amount, web (a) against store (b), with intervals and Cohen's d."""
-    o = silver_orders_df(spark, root).filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "store"))
+    o = silver_orders_df(spark, root, ["channel", "total_amount"]) \
+        .filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "store"))
     g = {r["channel"]: (r["n"], r["m"], r["v"]) for r in o.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"), F.avg("total_amount").alias("m"), F.var_samp("total_amount").alias("v")).collect()}
     (na, ma, va), (nb, mb, vb) = g["web"], g["store"]
@@ -364,7 +366,8 @@ def order_amount_welch_test(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_amount_mann_whitney(spark: SparkSession, root: str) -> DataFrame:
     """Mann-Whitney U of order amounts, web against mobile, tie-corrected normal approximation."""
-    o = silver_orders_df(spark, root).filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "mobile"))
+    o = silver_orders_df(spark, root, ["channel", "total_amount"]) \
+        .filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "mobile"))
     per = o.groupBy("total_amount").agg(F.count(F.lit(1)).alias("t"),
                                         F.count_if(F.col("channel") == "web").alias("t_web"))
     r = midranks(per, "total_amount").agg(
@@ -390,7 +393,7 @@ def order_amount_sampling_distribution(spark: SparkSession, root: str, n: int =
     seeded hash, joined to the population by number.  Work grows with the
     population only through that join.
     """
-    pop = silver_orders_df(spark, root).filter(F.col("total_amount").isNotNull()).select("order_id", "total_amount")
+    pop = silver_orders_df(spark, root, ["order_id", "total_amount"]).filter(F.col("total_amount").isNotNull())
     numbered = dense_keys(pop, "order_id", "idx")
     size = numbered.count()
     draws = spark.range(replicates * n).select(
