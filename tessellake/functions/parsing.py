@@ -11,40 +11,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Supported layouts: anchored pattern and the order of (year, month, day, hour,
-# minute, second) among its groups.  Seconds may carry a fraction.
-_LAYOUTS: dict[str, tuple[str, tuple[int, ...]]] = {
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    "yyyy-MM-dd HH:mm:ss[.f]": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$", (1, 2, 3, 4, 5, 6)),
-    "dd/MM/yyyy HH:mm": (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", (3, 2, 1, 4, 5, 0)),
-    "MM/dd/yyyy HH:mm:ss": (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$", (3, 1, 2, 4, 5, 6)),
-    "yyyy-MM-dd'T'HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    "yyyy-MM-dd'T'HH:mm:ss[.f][Z]": (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z?$", (1, 2, 3, 4, 5, 6)),
+# Supported layouts: anchored pattern, and where (year, month, day, hour, minute,
+# second) sit among the pieces of the text split on - / space : T Z.  Seconds may
+# carry a fraction; None means the layout has no seconds.
+_SEPARATORS = r"[-/ :TZ]"
+_LAYOUTS: dict[str, tuple[str, tuple[int | None, ...]]] = {
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
+    "yyyy-MM-dd HH:mm:ss[.f]": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$", (0, 1, 2, 3, 4, 5)),
+    "dd/MM/yyyy HH:mm": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", (2, 1, 0, 3, 4, None)),
+    "MM/dd/yyyy HH:mm:ss": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", (2, 0, 1, 3, 4, 5)),
+    "yyyy-MM-dd'T'HH:mm:ss": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
+    "yyyy-MM-dd'T'HH:mm:ss[.f][Z]": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$", (0, 1, 2, 3, 4, 5)),
 }
 
 _DATE_LAYOUTS: dict[str, tuple[str, tuple[int, int, int]]] = {
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3)),
-    "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1)),
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", (0, 1, 2)),
+    "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}$", (2, 1, 0)),
 }
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
+def _pieces(col: Column) -> Column:
+    return F.split(col, _SEPARATORS)
 
 
-def timestamp_layout(col: Column, layout: str) -> Column:
+def timestamp_layout(col: Column, layout: str, pieces: Column | None = None) -> Column:
     """``col`` parsed with one layout; NULL unless it fully matches a real instant."""
-    pattern, order = _LAYOUTS[layout]
-    y, mo, d, h, mi = (_part(col, pattern, i).cast("int") for i in order[:5])
-    sec = (_part(col, pattern, order[5]).cast("decimal(16,6)") if order[5] else F.lit(0).cast("decimal(16,6)"))
-    built = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
-    return F.when(col.rlike(pattern), built)
+    pattern, pos = _LAYOUTS[layout]
+    parts = pieces if pieces is not None else _pieces(col)
+    y, mo, d, h, mi = (F.get(parts, p).cast("int") for p in pos[:5])
+    sec = F.get(parts, pos[5]).cast("decimal(16,6)") if pos[5] is not None else F.lit(0).cast("decimal(16,6)")
+    return F.when(col.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
 def parse_timestamp(col: Column | str, layouts: list[str]) -> Column:
     """First layout that fully matches wins; NULL when none does."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[timestamp_layout(col, lay) for lay in layouts])
+    parts = _pieces(col)
+    return F.coalesce(*[timestamp_layout(col, lay, parts) for lay in layouts])
 
 
 def matched_layout(col: Column | str, layouts: list[str]) -> Column:
@@ -59,12 +62,13 @@ def matched_layout(col: Column | str, layouts: list[str]) -> Column:
 def parse_date(col: Column | str, layouts: list[str]) -> Column:
     """Calendar date from the first fully matching layout; impossible dates are NULL."""
     col = F.col(col) if isinstance(col, str) else col
+    parts = _pieces(col)
     outs = []
     for lay in layouts:
         pattern, (yi, mi, di) = _DATE_LAYOUTS[lay]
         built = F.try_make_timestamp_ntz(
-            _part(col, pattern, yi).cast("int"), _part(col, pattern, mi).cast("int"),
-            _part(col, pattern, di).cast("int"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+            F.get(parts, yi).cast("int"), F.get(parts, mi).cast("int"), F.get(parts, di).cast("int"),
+            F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
         outs.append(F.when(col.rlike(pattern), F.to_date(built)))
     return F.coalesce(*outs)
 
