@@ -42,3 +42,19 @@ def test_upsert_is_idempotent(spark, sf001):
 def test_silver_customers_hold_no_contact_data(spark, sf001):
     cols = set(lake.silver_customers(spark, sf001).columns)
     assert not cols & {"first_name", "last_name", "email", "phone"}
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    bronze = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    a = sorted(lake.build_silver_orders(bronze).collect())
+    b = sorted(lake.build_silver_orders(bronze.repartition(13, "channel")).collect())
+    assert a == b
+
+
+def test_cleaning_is_idempotent_on_its_output(spark, sf001):
+    silver = lake.build_silver_orders(spark.read.parquet(f"{sf001}/shop_orders.parquet"))
+    again = lake.build_silver_orders(silver.select(
+        "order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount",
+        silver.order_ts.cast("string").alias("order_ts"), "channel", "payment_method", "discount_applied",
+        "shipping_cost", "landed_at"))
+    assert sorted(silver.collect()) == sorted(again.collect())
