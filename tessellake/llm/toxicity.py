@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellake.llm.folds import held_out
 from tessellake.llm.texts import FOLDED_VALUES, IS_PUNCTUATION, find_words, mix, span_hashes, text_chunks
 from tessellake.session import ship_package
 from tessellake.sources.tables import read_table
@@ -153,18 +154,13 @@ def score_toxicity(df: DataFrame, model: tuple[np.ndarray, np.ndarray, float], t
     return df.mapInArrow(run, df.select("*", F.lit(0.0).alias(out)).schema)
 
 
-def held_out(id_col: str, folds: int = 3, fold: int = 1) -> Column:
-    """True for the rows kept from training: a fixed share, by the CRC-32 of the id as text."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of two thirds of them."""
     documents = read_table(spark, root, "documents", ["doc_id", "text"])
-    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).filter(~held_out("doc_id"))
+    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).filter(~held_out("doc_id", folds=3, fold=1))
     model = fit_toxicity(documents, labels)
     return score_toxicity(documents, model).select(
-        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+        "doc_id", held_out("doc_id", folds=3, fold=1).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def remove_toxic(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
