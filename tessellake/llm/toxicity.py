@@ -23,8 +23,10 @@ from tessellake.session import ship_package
 from tessellake.sources.tables import read_table
 
 #: Most labelled rows that training reads (an expected number: rows are picked by a hash of their id).
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 12_000
 EPOCHS = 5
+#: Training texts that must share a feature before it can have weight.
+LEAST_TEXTS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.1
 THRESHOLD = 0.7
 #: Lengths in bytes of the word beginnings that count as features.
@@ -50,8 +52,13 @@ def feature_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def train_ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit on texts given as arrays of distinct features.  Returns the features with weight, their weights, and the bias."""
-    names, flat = np.unique(np.concatenate([*examples, np.zeros(0, dtype=np.uint64)]), return_inverse=True)
+    """Fit on texts given as arrays of distinct 32-bit features.  Returns the features with weight, their weights, and the bias."""
+    shared = np.zeros(1 << 24, dtype=np.uint16)  # texts by the top bits of a feature; a collision only keeps more
+    for e in examples:
+        at = e >> np.uint32(8)
+        shared[at] = np.minimum(shared[at], 60_000) + 1
+    examples = [e[shared[e >> np.uint32(8)] >= LEAST_TEXTS] for e in examples]
+    names, flat = np.unique(np.concatenate([*examples, np.zeros(0, dtype=np.uint32)]), return_inverse=True)
     parts = np.split(flat, np.cumsum([len(e) for e in examples])[:-1]) if examples else []
     z, n = np.zeros(len(names)), np.zeros(len(names))
     z0 = n0 = 0.0
@@ -105,14 +112,14 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
         examples, truth = [], []
         for batch in batches:
             truth += batch.column("label").to_pylist()
-            examples += [np.frombuffer(x, dtype=np.uint32).astype(np.uint64) for x in batch.column("features").to_pylist()]
+            examples += [np.frombuffer(x, dtype=np.uint32) for x in batch.column("features").to_pylist()]
         names, weights, bias = train_ftrl(examples, np.array(truth))
         yield pa.RecordBatch.from_arrays([pa.array([names.astype(np.int64)], pa.list_(pa.int64())),
                                           pa.array([weights], pa.list_(pa.float64())), pa.array([bias])],
                                          ["names", "weights", "bias"])
 
     model = rows.mapInArrow(features, "label double, features binary") \
-        .orderBy(F.xxhash64("features")).coalesce(1) \
+        .repartition(1).sortWithinPartitions(F.xxhash64("features")) \
         .mapInArrow(fit, "names array<long>, weights array<double>, bias double").collect()
     if not model:
         return np.zeros(0, dtype=np.uint64), np.zeros(0), 0.0
