@@ -8,6 +8,8 @@ the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +18,17 @@ from pyspark.sql import functions as F
 # carry a fraction; None means the layout has no seconds.
 _SEPARATORS = r"[-/ :TZ]"
 _LAYOUTS: dict[str, tuple[str, tuple[int | None, ...]]] = {
-    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
-    "yyyy-MM-dd HH:mm:ss[.f]": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$", (0, 1, 2, 3, 4, 5)),
-    "dd/MM/yyyy HH:mm": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", (2, 1, 0, 3, 4, None)),
-    "MM/dd/yyyy HH:mm:ss": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", (2, 0, 1, 3, 4, 5)),
-    "yyyy-MM-dd'T'HH:mm:ss": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
-    "yyyy-MM-dd'T'HH:mm:ss[.f][Z]": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$", (0, 1, 2, 3, 4, 5)),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", (0, 1, 2, 3, 4, 5)),
+    "yyyy-MM-dd HH:mm:ss[.f]": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z", (0, 1, 2, 3, 4, 5)),
+    "dd/MM/yyyy HH:mm": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z", (2, 1, 0, 3, 4, None)),
+    "MM/dd/yyyy HH:mm:ss": (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z", (2, 0, 1, 3, 4, 5)),
+    "yyyy-MM-dd'T'HH:mm:ss": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", (0, 1, 2, 3, 4, 5)),
+    "yyyy-MM-dd'T'HH:mm:ss[.f][Z]": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z", (0, 1, 2, 3, 4, 5)),
 }
 
 _DATE_LAYOUTS: dict[str, tuple[str, tuple[int, int, int]]] = {
-    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", (0, 1, 2)),
-    "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}$", (2, 1, 0)),
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}\z", (0, 1, 2)),
+    "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}\z", (2, 1, 0)),
 }
 
 
@@ -39,7 +41,8 @@ def timestamp_layout(col: Column, layout: str, pieces: Column | None = None) ->
     pattern, pos = _LAYOUTS[layout]
     parts = pieces if pieces is not None else _pieces(col)
     y, mo, d, h, mi = (F.get(parts, p).cast("int") for p in pos[:5])
-    sec = F.get(parts, pos[5]).cast("decimal(16,6)") if pos[5] is not None else F.lit(0).cast("decimal(16,6)")
+    # nine characters hold the seconds and six fraction digits; finer ones are cut off
+    sec = F.substring(F.get(parts, pos[5]), 1, 9).cast("decimal(16,6)") if pos[5] is not None else F.lit(0).cast("decimal(16,6)")
     return F.when(col.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
@@ -73,7 +76,7 @@ def parse_date(col: Column | str, layouts: list[str]) -> Column:
     return F.coalesce(*outs)
 
 
-DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 
 def parse_decimal_comma(col: Column | str) -> Column:
@@ -106,7 +109,7 @@ def price_currency(col: Column | str) -> Column:
             .when(col.contains("£"), F.lit("GBP")))
 
 
-IPV4 = r"^((25[0-5]|2[0-4]\d|1\d\d|0?\d?\d|0\d\d)\.){3}(25[0-5]|2[0-4]\d|1\d\d|0?\d?\d|0\d\d)$"
+IPV4 = r"^((25[0-5]|2[0-4]\d|1\d\d|0?\d?\d|0\d\d)\.){3}(25[0-5]|2[0-4]\d|1\d\d|0?\d?\d|0\d\d)\z"
 
 
 def is_ipv4(col: Column | str) -> Column:
@@ -119,3 +122,20 @@ def whole_days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (floor), as int."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The full hour of a zone-free timestamp, whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
+def instant(value: datetime | None) -> Column:
+    """A zone-free timestamp literal; a plain literal would go through the session's time zone."""
+    return F.lit(value.isoformat(sep=" ") if value else None).cast("timestamp_ntz")
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` in percent, rounded half-up to two decimals in whole numbers; NULL of nothing."""
+    part, whole = part.cast("bigint"), whole.cast("bigint")
+    hundredths = F.call_function("div", part * 20_000 + whole, F.nullif(whole * 2, F.lit(0).cast("bigint")))
+    return hundredths / F.lit(100.0)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessellake.sources.lake import Lake
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the row whose ``order`` struct is greatest.
@@ -62,32 +64,23 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def dense_keys(df: DataFrame, order_col: str, key_col: str, start: int = 1, buckets: int | None = None) -> DataFrame:
-    """Gap-free surrogate keys ``start, start+1, ...`` in ascending numeric ``order_col``.
+def dense_keys(df: DataFrame, order_col: str, key_col: str, start: int = 1) -> DataFrame:
+    """Gap-free surrogate keys ``start, start+1, ...`` in ascending ``order_col``.
 
-    Avoids a single-partition window: rows are cut into range buckets at
-    approximate quantiles of ``order_col`` (a handful of boundaries reach the
-    driver), numbered inside each bucket, then shifted by the row count of all
-    earlier buckets.  Bucket assignment is a pure expression, so recomputing a
-    lost partition gives the same keys.
+    Avoids a single-partition window: rows are range-partitioned and written
+    with their partition's number, numbered inside each partition, and shifted
+    by the row count of all earlier ones.  The written table fixes which rows
+    each partition holds, so recomputing a lost task gives the same keys.
     """
-    spark = df.sparkSession
-    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds):
-        bucket = F.when(F.col(order_col) > F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    tagged = df.withColumn("_bucket", bucket)
-    numbered = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket") \
+    lake = Lake(df.sparkSession)
+    dealt = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
+    tagged = lake.publish_and_read(dealt, "keys/" + key_col)
+    numbered = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, "_part") \
         .withColumn(key_col, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint")) \
-        .drop("_bucket", "_local", "_offset")
+        .drop("_part", "_local", "_offset")
 
 
 def positions_within(df: DataFrame, by: list[str], order: list[Column], lead_value: str, out: str = "position",

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessellake.functions.parsing import parse_decimal_comma, parse_timestamp
-from tessellake.operators.joins import bounded_broadcast
+from tessellake.functions.parsing import hour_start, parse_decimal_comma, parse_timestamp, percent
 from tessellake.operators.records import top_k
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
@@ -84,7 +83,7 @@ def hourly_series(readings: DataFrame, stations: DataFrame) -> DataFrame:
         F.round(F.min("value"), 2).alias("value_min"),
         F.round(F.max("value"), 2).alias("value_max"),
         F.count(F.lit(1)).alias("measurement_count"))
-    dims = bounded_broadcast(stations.select("station_id", "station_name", "city", "station_type"))
+    dims = stations.select("station_id", "station_name", "city", "station_type")
     return hourly.join(dims, "station_id", "left").select(
         "station_id", "pollutant", "unit", "date", "hour", F.year("date").alias("year"),
         F.month("date").alias("month"), "value_mean", "value_min", "value_max", "measurement_count",
@@ -131,8 +130,8 @@ def threshold_exceedance(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("value_mean") > info_limit(F.col("pollutant"))).alias("info_count"),
         F.count_if(F.col("value_mean") > alert_limit(F.col("pollutant"))).alias("alert_count"))
     return agg.select("pollutant", "total_measures", "info_count", "alert_count",
-                      F.round(F.col("info_count") / F.col("total_measures") * 100, 2).alias("pct_info"),
-                      F.round(F.col("alert_count") / F.col("total_measures") * 100, 2).alias("pct_alert"))
+                      percent(F.col("info_count"), F.col("total_measures")).alias("pct_info"),
+                      percent(F.col("alert_count"), F.col("total_measures")).alias("pct_alert"))
 
 
 def alert_day_peaks(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +240,7 @@ def weather_hourly(raw: DataFrame) -> DataFrame:
     cleaned = raw.select("city", ts.alias("ts"), *[
         F.when(F.col(c).between(lo, hi) if hi is not None else (F.col(c) >= lo), F.col(c)).alias(c)
         for c, (lo, hi) in WEATHER_RANGES.items()], "weather_condition").filter(F.col("ts").isNotNull())
-    return cleaned.groupBy("city", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+    return cleaned.groupBy("city", hour_start("ts").alias("hour")).agg(
         *[F.avg(c).alias(c) for c in WEATHER_MEASURES],
         F.mode("weather_condition", deterministic=True).alias("weather_condition"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessellake.functions.parsing import parse_price, price_currency
+from tessellake.functions.parsing import instant, parse_price, price_currency
 from tessellake.operators.records import top_k
 from tessellake.operators.sequences import previous_in_sequence
 from tessellake.plans.lake import newest_first
@@ -71,8 +71,8 @@ def price_history_30d(spark: SparkSession, root: str, days: int = 30) -> DataFra
     """Price points of the trailing ``days`` days before the latest scrape."""
     snaps = snapshots(spark, root)
     as_of = snaps.agg(F.max("scraped_at")).first()[0]
-    lo = F.timestamp_add("DAY", F.lit(-days), F.lit(as_of).cast("timestamp_ntz"))
-    recent = snaps.filter((F.col("scraped_at") > lo) & (F.col("scraped_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    lo = F.timestamp_add("DAY", F.lit(-days), instant(as_of))
+    recent = snaps.filter((F.col("scraped_at") > lo) & (F.col("scraped_at") <= instant(as_of))
                           & F.col("price_text").isNotNull())
     return recent.select("id", "scraped_at", parse_price("price_text").alias("price"))
 
@@ -82,7 +82,7 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     snaps = snapshots(spark, root).filter(F.col("price_text").isNotNull()) \
         .select("id", "scraped_at", "price_text", "url", parse_price("price_text").alias("price"))
     seq = previous_in_sequence(snaps, "id", ["scraped_at", "price_text", "url"], ["price"],
-                               F.date_trunc("month", "scraped_at"))
+                               F.year("scraped_at") * 12 + F.month("scraped_at"))
     changed = seq.filter(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
     change = F.col("price") - F.col("prev_price")
     return changed.select("id", "scraped_at", F.col("prev_price").alias("previous_price"), "price",

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellake.functions.text import clean_text, tokens
-from tessellake.operators.joins import bounded_broadcast
 from tessellake.operators.records import top_k
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
@@ -150,7 +149,7 @@ def document_text_search(spark: SparkSession, root: str, k: int = 10) -> DataFra
     first = bench.orderBy("item_id").limit(1).select(F.col("item_id").alias("doc_id"), "text")
     q_terms = tokenize_documents(first).select(F.explode("tokens").alias("term")).distinct()
     weights = term_weights(spark, root)
-    hits = weights.join(bounded_broadcast(q_terms, 1_000_000), "term")
+    hits = weights.join(q_terms, "term")
     scores = hits.groupBy("doc_id").agg(F.sum("tfidf").alias("score"),
                                         F.count_distinct("term").cast("int").alias("matched"))
     return top_k(scores, [F.desc("score"), F.asc("doc_id")], k).select("rank", "doc_id", "score", "matched")
@@ -269,7 +268,7 @@ def text_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
     data = document_tokens(spark, root).join(labels, "doc_id").withColumn("split", _doc_split()).cache()
     pipe = Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-                            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+                            IDF(inputCol="tf", outputCol="features"),
                             LogisticRegression(labelCol="quality", featuresCol="features", regParam=0.01,
                                                maxIter=100)])
     # rows without a quality label are scored but not trained on
@@ -335,7 +334,7 @@ def lexicon_sentiment(spark: SparkSession, root: str, lexicon: DataFrame | None
         list(SEED_LEXICON.items()), "term string, polarity double")
     tok = document_tokens(spark, root)
     words = tok.select("doc_id", F.explode("tokens").alias("term"))
-    hits = words.join(bounded_broadcast(lex), "term").groupBy("doc_id").agg(
+    hits = words.join(lex, "term").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("matched_words"), F.avg("polarity").alias("polarity"))
     out = tok.select("doc_id").join(hits, "doc_id", "left") \
         .withColumn("matched_words", F.coalesce("matched_words", F.lit(0)).cast("bigint")) \
@@ -344,44 +343,87 @@ def lexicon_sentiment(spark: SparkSession, root: str, lexicon: DataFrame | None
     return out.withColumn("sentiment", label)
 
 
-def word_embeddings(spark: SparkSession, root: str, size: int = 50, k: int = 5) -> DataFrame:
-    """Skip-gram word vectors; each vocabulary word's ``k`` nearest words by cosine.
+def word_vectors(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
+    """``(word, vec)``: skip-gram vectors of every word in the documents, trained on all cores."""
+    from pyspark.ml.feature import Word2Vec
+
+    tokens = document_tokens(spark, root).filter(F.size("tokens") > 0)
+    parts = spark.sparkContext.defaultParallelism
+    model = Word2Vec(vectorSize=size, minCount=1, windowSize=2, seed=SEED, inputCol="tokens", outputCol="v",
+                     maxIter=1, numPartitions=parts).fit(tokens.repartition(parts, "doc_id"))
+    return Lake(spark).publish_and_read(
+        model.getVectors().select("word", vector_to_array("vector", "float32").alias("vec")), "text/word_vectors")
+
+
+def nearest_words(queries: DataFrame, words: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
+    """The ``k`` words most similar by cosine to each query, without the words that the query is ``made_of``.
 
-    The normalised vocabulary matrix (vocabulary x ``size`` floats) is
-    broadcast after a size check; each task scores its block of words against
-    it with NumPy and keeps the top ``k``.
+    Both sides are packed into blocks, one row each, so a vector travels as
+    bytes and once per block of the other side.  A task holds one block of each
+    side and scores it in slices.
     """
     import numpy as np
-    import pandas as pd
-    from pyspark.ml.feature import Word2Vec
-
-    from tessellake.session import ship_package
-    ship_package(spark)
-    tok = document_tokens(spark, root).filter(F.size("tokens") > 0)
-    model = Word2Vec(vectorSize=size, minCount=2, windowSize=2, seed=SEED, inputCol="tokens",
-                     outputCol="v", maxIter=1).fit(tok)
-    vecs = model.getVectors().select("word", vector_to_array("vector").alias("vec"))
-    vocab = vecs.collect() if vecs.limit(200_001).count() <= 200_000 else None
-    if vocab is None:
-        raise ValueError("vocabulary too large to broadcast for exact neighbour search")
-    words = [r["word"] for r in vocab]
-    mat = np.array([r["vec"] for r in vocab], dtype=float)
-    mat /= np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-12)
-    bmat = spark.sparkContext.broadcast((words, mat))
-
-    def nearest(batches):
-        ws, m = bmat.value
-        for pdf in batches:
-            q = np.array(pdf["vec"].tolist(), dtype=float)
-            q /= np.maximum(np.linalg.norm(q, axis=1, keepdims=True), 1e-12)
-            sims = q @ m.T
-            out_w, out_s = [], []
-            for i, w in enumerate(pdf["word"]):
-                row = sims[i]
-                order = np.argsort(-row, kind="stable")
-                picked = [j for j in order[: k + 1] if ws[j] != w][:k]
-                out_w.append([ws[j] for j in picked])
-                out_s.append([float(row[j]) for j in picked])
-            yield pd.DataFrame({"word": pdf["word"], "neighbors": out_w, "similarities": out_s})
-
-    return vecs.mapInPandas(nearest, "word string, neighbors array<string>, similarities array<double>")
+    import pyarrow as pa
+
+    def packed(df: DataFrame, other_blocks: int, names: tuple[str, str]) -> DataFrame:
+        def pack(table: pa.Table) -> pa.Table:
+            m = np.array(table.column("vec").to_pylist(), dtype=np.float32)
+            m /= np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-12)
+            texts = pa.list_(pa.string())
+            return pa.table({"own": pa.array([table.column("own")[0].as_py()], pa.int64()),
+                             "words": pa.array([table.column("word").to_pylist()], texts),
+                             "made_of": pa.array([table.column("made_of").to_pylist()], pa.list_(texts)),
+                             "vectors": pa.array([m.tobytes()], pa.binary())})
+
+        own = F.pmod(F.xxhash64("word"), F.lit(max(1, -(-df.count() // block_rows)))).cast("long")
+        rows = df.withColumn("own", own).groupBy("own").applyInArrow(
+            pack, "own long, words array<string>, made_of array<array<string>>, vectors binary")
+        return rows.withColumnRenamed("own", names[0]).withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)).cast("array<long>")))
+
+    def blocks(df: DataFrame) -> int:
+        return max(1, -(-df.count() // block_rows))
+
+    asked = packed(queries, blocks(words), ("q", "d"))
+    held = packed(words.withColumn("made_of", F.array().cast("array<string>")), blocks(queries), ("d", "q")) \
+        .select("q", "d", F.col("words").alias("known"), F.col("vectors").alias("known_vectors"))
+
+    def score(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                known = row["known"]
+                at = {w: i for i, w in enumerate(known)}
+                m = np.frombuffer(row["known_vectors"], dtype=np.float32).reshape(len(known), -1)
+                q = np.frombuffer(row["vectors"], dtype=np.float32).reshape(len(row["words"]), -1)
+                out = []
+                for first in range(0, len(q), 1024):
+                    sims = q[first:first + 1024] @ m.T
+                    for i, parts in enumerate(row["made_of"][first:first + 1024]):
+                        sims[i, [at[p] for p in parts if p in at]] = -2
+                    top = np.argpartition(-sims, min(k, len(known)) - 1, axis=1)[:, :k]
+                    for i, some in enumerate(top):
+                        out += [(row["words"][first + i], known[j], float(sims[i, j])) for j in some if sims[i, j] > -2]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["word", "neighbor", "similarity"])
+
+    found = asked.join(held, ["q", "d"]).mapInArrow(score, "word string, neighbor string, similarity double")
+    return found.groupBy("word").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct((-F.col("similarity")).alias("s"), "neighbor"))), 1, k).alias("top")) \
+        .select("word", F.col("top.neighbor").alias("neighbors"), F.transform("top.s", lambda x: -x).alias("similarities"))
+
+
+def word_embeddings(spark: SparkSession, root: str, k: int = 5, analogies: int = 5) -> DataFrame:
+    """Each word's ``k`` nearest words by cosine, and the same for analogies between the most frequent words.
+
+    An analogy row's ``word`` reads ``a - b + c``.  All words count, however rare.
+    """
+    vectors = word_vectors(spark, root)
+    often = document_tokens(spark, root).select(F.explode("tokens").alias("word")).groupBy("word").count() \
+        .orderBy(F.desc("count"), "word").limit(analogies + 2)
+    top = {r["word"]: r["vec"] for r in vectors.join(often, "word").orderBy(F.desc("count"), "word").collect()}
+    names = list(top)
+    rows = [(f"{a} - {b} + {c}", [x - y + z for x, y, z in zip(top[a], top[b], top[c])], [a, b, c])
+            for a, b, c in zip(names, names[1:], names[2:])]
+    queries = vectors.withColumn("made_of", F.array("word"))
+    if rows:
+        queries = queries.unionByName(spark.createDataFrame(rows, "word string, vec array<float>, made_of array<string>"))
+    return nearest_words(queries, vectors, k)

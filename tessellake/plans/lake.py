@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellake.functions.parsing import is_ipv4, parse_date, parse_timestamp
+from tessellake.functions.parsing import is_ipv4, parse_date, parse_timestamp, percent
 from tessellake.operators.records import fieldwise_upsert, latest_per_key, top_k
 from tessellake.sources.lake import Lake, replace_catalog_table, write_text_file, run_stamp
 from tessellake.sources.tables import read_table
@@ -243,7 +243,7 @@ def country_statistics(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("marketing_consent"), F.lit(False))).alias("_consenting")) \
         .select("country", "total_customers", "total_revenue",
                 (F.col("total_revenue") / F.col("total_customers")).alias("avg_customer_value"),
-                F.round(F.col("_consenting") / F.col("total_customers") * 100, 2).alias("marketing_consent_rate"))
+                percent(F.col("_consenting"), F.col("total_customers")).alias("marketing_consent_rate"))
     return replace_catalog_table(spark, stats, "country_statistics")
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellake.functions import distributions as dist
-from tessellake.functions.parsing import is_ipv4, parse_timestamp, whole_days_between
-from tessellake.operators.joins import bounded_broadcast
+from tessellake.functions.parsing import instant, is_ipv4, parse_timestamp, percent, whole_days_between
 from tessellake.operators.records import dense_keys
 from tessellake.operators.sequences import previous_in_sequence
 from tessellake.operators.stats import midranks
@@ -91,8 +90,8 @@ def order_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return pk.unionByName(stacked)
 
 
-EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
-PHONE = r"^\+?[0-9 ]{8,20}$"
+EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+PHONE = r"^\+?[0-9 ]{8,20}\z"
 
 
 def contact_format_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +134,7 @@ def customer_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     type_df = spark.createDataFrame(list(types.items()), "column_name string, data_type string")
     return prof.join(F.broadcast(type_df), "column_name").select(
         "column_name", "data_type", F.col("rows").cast("bigint"), F.col("missing").cast("bigint"),
-        F.round((F.col("rows") - F.col("missing")) / F.col("rows") * 100, 2).alias("completeness_pct"),
+        percent(F.col("rows") - F.col("missing"), F.col("rows")).alias("completeness_pct"),
         F.col("distinct_values").cast("bigint"))
 
 
@@ -148,7 +147,7 @@ def clean_sales_orders(spark: SparkSession, root: str) -> DataFrame:
     means = step.groupBy("product_id").agg(F.avg("unit_price").alias("_mean"))
     # one row per product: joined back instead of a window, so a best-selling
     # product does not gather all its rows in one task
-    imputed = step.join(bounded_broadcast(means), "product_id", "left") \
+    imputed = step.join(means, "product_id", "left") \
         .withColumn("unit_price", F.coalesce("unit_price", "_mean"))
     return imputed.select("order_id", "customer_id", "product_id", "quantity", "unit_price", "order_ts", "channel")
 
@@ -162,7 +161,7 @@ def churn_features_df(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"), F.count_distinct("product_id").alias("products"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("spend"), F.max("order_ts").alias("last_order_ts"))
     # the snapshot time is one scalar, passed to every customer as a literal
-    with_t = per.withColumn("_t", F.lit(latest).cast("timestamp_ntz"))
+    with_t = per.withColumn("_t", instant(latest))
     days = whole_days_between(F.col("last_order_ts"), F.col("_t"))
     return with_t.select("customer_id", "orders", "products", "spend", "last_order_ts", days.alias("days_idle"),
                          (days > 90).alias("churned"))
@@ -238,16 +237,18 @@ def customer_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- table mutations
 
 def orders_delete_small(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
-    """Delete clean orders with a total below ``threshold``; unknown totals stay.  Returns the deleted rows."""
-    orders = Lake(spark).publish_and_read(silver_orders_df(spark, root), "silver/orders_input")
+    """Delete clean orders with a total below ``threshold``; unknown totals stay.  The rest becomes the
+    current silver orders, and the deleted rows are returned.
+    """
+    orders = Lake(spark).publish_and_read(silver_orders_df(spark, root), "silver/orders")
     doomed = F.coalesce(F.col("total_amount") < threshold, F.lit(False))
-    Lake(spark).publish(orders.filter(~doomed), "silver/orders_after_delete")
+    Lake(spark).publish(orders.filter(~doomed), "silver/orders")
     return orders.filter(doomed)
 
 
 def orders_free_shipping_update(spark: SparkSession, root: str, min_total: float = 100.0) -> DataFrame:
     """Waive shipping on orders of at least ``min_total``, crediting it to the discount; returns changes."""
-    orders = Lake(spark).publish_and_read(silver_orders_df(spark, root), "silver/orders_input")
+    orders = Lake(spark).publish_and_read(silver_orders_df(spark, root), "silver/orders")
     hit = F.coalesce((F.col("total_amount") >= min_total) & (F.col("shipping_cost") > 0), F.lit(False))
     new_discount = F.coalesce(F.col("discount_applied"), F.lit(0.0)) + F.col("shipping_cost")
     # every right side reads the old row: all assignments are in one projection
@@ -255,7 +256,7 @@ def orders_free_shipping_update(spark: SparkSession, root: str, min_total: float
         "shipping_cost": F.when(hit, F.lit(0.0)).otherwise(F.col("shipping_cost")),
         "discount_applied": F.when(hit, new_discount).otherwise(F.col("discount_applied")),
     })
-    Lake(spark).publish(updated, "silver/orders_after_shipping_update")
+    Lake(spark).publish(updated, "silver/orders")
     return orders.filter(hit).select("order_id", F.col("shipping_cost").alias("old_shipping_cost"),
                                      F.col("discount_applied").alias("old_discount"), new_discount.alias("new_discount"))
 
@@ -408,6 +409,9 @@ def order_amount_sampling_distribution(spark: SparkSession, root: str, n: int =
 ORDER_DOC = "array<struct<order_id:bigint,order_ts:timestamp_ntz,product_id:int,quantity:int,total_amount:double>>"
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def customer_order_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each clean customer with its orders nested as an array, exported as JSON Lines.
 
@@ -422,5 +426,5 @@ def customer_order_documents(spark: SparkSession, root: str) -> DataFrame:
         o["quantity"].alias("quantity"), o["total_amount"].alias("total_amount"))).alias("orders"))
     docs = silver_customers_df(spark, root).select("customer_id", "country").join(nested, "customer_id", "left") \
         .select("customer_id", "country", F.coalesce("orders", F.array().cast(ORDER_DOC)).alias("orders"))
-    path = Lake(spark).publish(docs, "exports/customer_order_documents", fmt="json")
-    return spark.read.schema(f"customer_id bigint, country string, orders {ORDER_DOC}").json(path)
+    path = Lake(spark).publish(docs, "exports/customer_order_documents", fmt="json", timestampNTZFormat=MICROSECONDS)
+    return spark.read.option("timestampNTZFormat", MICROSECONDS).schema(f"customer_id bigint, country string, orders {ORDER_DOC}").json(path)

@@ -55,7 +55,8 @@ def lake_root(spark: SparkSession) -> str:
 
 def run_stamp() -> str:
     """Sortable, unique stamp for one run."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1e6) % 1_000_000:06d}-" + uuid.uuid4().hex[:8]
+    now = time.time_ns() // 1000  # one reading, or a later stamp could sort before an earlier one
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000)) + f"{now % 1_000_000:06d}-" + uuid.uuid4().hex[:8]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -101,10 +102,10 @@ class Lake:
         return f"{self.root}/{name}"
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> str:
-        """Write ``df`` as a new version of ``name``; it becomes current once committed."""
+                fmt: str = "parquet", **options: str) -> str:
+        """Write ``df`` as a new version of ``name``; it becomes current once committed.  ``options`` go to the writer."""
         target = f"{self.path(name)}/v={run_stamp()}"
-        writer = df.write.mode("errorifexists").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
