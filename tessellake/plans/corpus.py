@@ -317,30 +317,17 @@ def language_detector(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-# seed polarity lexicon (word -> score in [-1, 1]); callers may pass their own table
-SEED_LEXICON = {
-    "bon": 0.7, "bonne": 0.7, "excellent": 1.0, "excellente": 1.0, "super": 0.8, "parfait": 1.0, "parfaite": 1.0,
-    "génial": 0.9, "agréable": 0.6, "beau": 0.6, "belle": 0.6, "heureux": 0.8, "merci": 0.5, "bien": 0.5,
-    "mauvais": -0.7, "mauvaise": -0.7, "nul": -0.8, "nulle": -0.8, "horrible": -1.0, "déçu": -0.7, "déçue": -0.7,
-    "triste": -0.6, "lent": -0.4, "lente": -0.4, "cher": -0.3, "problème": -0.5,
-    "good": 0.7, "great": 0.8, "perfect": 1.0, "happy": 0.8, "love": 0.8, "nice": 0.6,
-    "bad": -0.7, "terrible": -1.0, "awful": -1.0, "poor": -0.6, "sad": -0.6, "hate": -0.9, "slow": -0.4,
-}
-
-
-def lexicon_sentiment(spark: SparkSession, root: str, lexicon: DataFrame | None = None) -> DataFrame:
-    """Mean polarity of lexicon words per document; positive above 0.1, negative below -0.1."""
-    lex = lexicon if lexicon is not None else spark.createDataFrame(
-        list(SEED_LEXICON.items()), "term string, polarity double")
+def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean polarity of each document's words that the sentiment lexicon knows, and what it says of the document."""
     tok = document_tokens(spark, root)
-    words = tok.select("doc_id", F.explode("tokens").alias("term"))
-    hits = words.join(lex, "term").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("matched_words"), F.avg("polarity").alias("polarity"))
-    out = tok.select("doc_id").join(hits, "doc_id", "left") \
-        .withColumn("matched_words", F.coalesce("matched_words", F.lit(0)).cast("bigint")) \
-        .withColumn("polarity", F.coalesce("polarity", F.lit(0.0)))
-    label = F.when(F.col("polarity") > 0.1, "positive").when(F.col("polarity") < -0.1, "negative").otherwise("neutral")
-    return out.withColumn("sentiment", label)
+    lexicon = read_table(spark, root, "sentiment_lexicon", ["term", "polarity"])
+    hits = tok.select("doc_id", F.explode("tokens").alias("term")).join(lexicon, "term").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("known_tokens"), F.avg("polarity").alias("polarity"))
+    polarity = F.coalesce("polarity", F.lit(0.0))
+    label = F.when(polarity > 0.1, "POSITIF").when(polarity < -0.1, "NEGATIF").otherwise("NEUTRE")
+    return tok.select("doc_id").join(hits, "doc_id", "left").select(
+        "doc_id", F.coalesce("known_tokens", F.lit(0)).cast("bigint").alias("known_tokens"), polarity.alias("polarity"),
+        label.alias("sentiment"))
 
 
 def word_vectors(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
