@@ -162,3 +162,21 @@ def category_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("products"), F.percentile("price", 0.25).alias("q1"),
         F.percentile("price", 0.5).alias("median"), F.percentile("price", 0.75).alias("q3"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+
+
+def product_document_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Tags and comments of every current product after this catalogue's standing updates.
+
+    Products rated 4 or more gain the tag ``recommande`` and comments that only
+    say ``bof`` are removed.  The whole documents, without ``url``, go to
+    ``current/product_documents``.
+    """
+    good = F.coalesce(F.col("rating") >= 4, F.lit(False))
+    tags = F.when(good, F.concat(F.coalesce("tags", F.array().cast("array<string>")), F.array(F.lit("recommande")))) \
+        .otherwise(F.col("tags"))
+    kept = F.filter("comments", lambda c: ~c["comment"].eqNullSafe("bof"))
+    removed = F.coalesce(F.size(kept) < F.size("comments"), F.lit(False))
+    updated = current_products(spark, root).drop("url").withColumns({"tags": tags, "comments": kept, "changed": good | removed})
+    lake = Lake(spark)
+    lake.publish(updated.drop("changed"), "current/product_documents")
+    return updated.select("id", "tags", "comments", "changed")

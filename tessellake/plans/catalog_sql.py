@@ -87,3 +87,12 @@ SELECT coalesce(category, 'Unknown') AS category, count(*) AS products,
   min(price) AS min_price, max(price) AS max_price
 FROM ({CURRENT}) WHERE price > 0 GROUP BY 1
 """
+
+PRODUCT_DOCUMENT_UPDATES = f"""
+WITH c AS ({CURRENT}), u AS (
+  SELECT *, coalesce(rating >= 4, false) AS good,
+    list_filter(comments, lambda x: x.comment IS DISTINCT FROM 'bof') AS kept FROM c)
+SELECT id, CASE WHEN good THEN list_append(coalesce(tags, []), 'recommande') ELSE tags END AS tags,
+  kept AS comments, good OR coalesce(len(kept) < len(comments), false) AS changed
+FROM u
+"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, NGram
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -330,13 +331,13 @@ def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
         label.alias("sentiment"))
 
 
-def word_vectors(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
+def word_vectors(spark: SparkSession, root: str, size: int = 50, context: int = 2) -> DataFrame:
     """``(word, vec)``: skip-gram vectors of every word in the documents, trained on all cores."""
     from pyspark.ml.feature import Word2Vec
 
     tokens = document_tokens(spark, root).filter(F.size("tokens") > 0)
     parts = spark.sparkContext.defaultParallelism
-    model = Word2Vec(vectorSize=size, minCount=1, windowSize=2, seed=SEED, inputCol="tokens", outputCol="v",
+    model = Word2Vec(vectorSize=size, minCount=1, windowSize=context, seed=SEED, inputCol="tokens", outputCol="v",
                      maxIter=1, numPartitions=parts).fit(tokens.repartition(parts, "doc_id"))
     return Lake(spark).publish_and_read(
         model.getVectors().select("word", vector_to_array("vector", "float32").alias("vec")), "text/word_vectors")
@@ -398,19 +399,74 @@ def nearest_words(queries: DataFrame, words: DataFrame, k: int, block_rows: int
         .select("word", F.col("top.neighbor").alias("neighbors"), F.transform("top.s", lambda x: -x).alias("similarities"))
 
 
+def frequent_analogies(spark: SparkSession, root: str, vectors: DataFrame, n: int) -> list[tuple[list[str], list[float]]]:
+    """``n`` analogies a - b + c between neighbours in the list of the most frequent words: the three words and the sum."""
+    often = document_tokens(spark, root).select(F.explode("tokens").alias("word")).groupBy("word").count() \
+        .orderBy(F.desc("count"), "word").limit(n + 2)
+    top = [(r["word"], r["vec"]) for r in vectors.join(often, "word").orderBy(F.desc("count"), "word").collect()]
+    return [([a, b, c], [x - y + z for x, y, z in zip(va, vb, vc)])
+            for (a, va), (b, vb), (c, vc) in zip(top, top[1:], top[2:])]
+
+
+ANALOGY = "word string, vec array<float>, made_of array<string>"
+
+
 def word_embeddings(spark: SparkSession, root: str, k: int = 5, analogies: int = 5) -> DataFrame:
     """Each word's ``k`` nearest words by cosine, and the same for analogies between the most frequent words.
 
     An analogy row's ``word`` reads ``a - b + c``.  All words count, however rare.
     """
     vectors = word_vectors(spark, root)
-    often = document_tokens(spark, root).select(F.explode("tokens").alias("word")).groupBy("word").count() \
-        .orderBy(F.desc("count"), "word").limit(analogies + 2)
-    top = {r["word"]: r["vec"] for r in vectors.join(often, "word").orderBy(F.desc("count"), "word").collect()}
-    names = list(top)
-    rows = [(f"{a} - {b} + {c}", [x - y + z for x, y, z in zip(top[a], top[b], top[c])], [a, b, c])
-            for a, b, c in zip(names, names[1:], names[2:])]
-    queries = vectors.withColumn("made_of", F.array("word"))
-    if rows:
-        queries = queries.unionByName(spark.createDataFrame(rows, "word string, vec array<float>, made_of array<string>"))
+    rows = [("{} - {} + {}".format(*words), vec, words) for words, vec in frequent_analogies(spark, root, vectors, analogies)]
+    queries = vectors.withColumn("made_of", F.array("word")).unionByName(spark.createDataFrame(rows, ANALOGY))
     return nearest_words(queries, vectors, k)
+
+
+def word_analogies(spark: SparkSession, root: str, analogies: int = 20) -> DataFrame:
+    """The best answer to each analogy a - b + c between the most frequent words, and its cosine."""
+    vectors = word_vectors(spark, root)
+    rows = [(" ".join(words), vec, words) for words, vec in frequent_analogies(spark, root, vectors, analogies)]
+    parts = F.split("word", " ")
+    return nearest_words(spark.createDataFrame(rows, ANALOGY), vectors, 1).select(
+        *[parts[i].alias(name) for i, name in enumerate("abc")], F.get("neighbors", F.lit(0)).alias("answer"),
+        F.get("similarities", F.lit(0)).cast("double").alias("cosine"))
+
+
+def document_vectors(spark: SparkSession, root: str, size: int = 100, context: int = 5) -> DataFrame:
+    """The trained vector of every word, and for every document the mean of its words' vectors.
+
+    A document's words are counted first, so that a word repeated in it meets
+    its vector once.  A document without words gets zeros.
+    """
+    words = word_vectors(spark, root, size, context)
+    tok = document_tokens(spark, root)
+    means = term_counts(tok).join(words, F.col("term") == F.col("word")).groupBy("doc_id").agg(
+        Summarizer.mean(array_to_vector("vec"), F.col("count").cast("double")).alias("mean"))
+    of_docs = tok.select("doc_id").join(means.select("doc_id", vector_to_array("mean").alias("mean")), "doc_id", "left")
+    zeros = F.array_repeat(F.lit(0.0), size)
+    return words.select(F.lit("word").alias("kind"), F.lit(None).cast("bigint").alias("doc_id"), "word",
+                        F.col("vec").cast("array<double>").alias("vector")).unionByName(
+        of_docs.select(F.lit("document").alias("kind"), "doc_id", F.lit(None).cast("string").alias("word"),
+                       F.coalesce("mean", zeros).alias("vector")))
+
+
+def quality_term_chi2(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each term's weight depends on the documents' quality label (chi-squared), to choose features by.
+
+    Weights come from the whole corpus, the test from labelled documents.  The
+    expected weight of a class is its share of the labelled documents; classes
+    without the term add their whole expected weight.
+    """
+    labels = read_table(spark, root, "labels", ["doc_id", "quality"]).filter("quality IS NOT NULL").distinct()
+    labelled = documents(spark, root).select("doc_id").join(labels, "doc_id")
+    sizes = labelled.groupBy("quality").agg(F.count(F.lit(1)).alias("size"))
+    n = F.lit(float(labelled.count()))
+    seen = term_weights(spark, root).select("doc_id", "term", "tfidf").join(labels, "doc_id").groupBy("term", "quality") \
+        .agg(F.sum("tfidf").alias("weight"), F.count(F.lit(1)).alias("docs")).join(sizes, "quality")
+    per_term = seen.groupBy("term").agg(F.sum("docs").alias("documents"), F.sum("weight").alias("total"),
+                                        F.collect_list(F.struct("weight", "size")).alias("classes"))
+    expected = F.col("total") / n
+    part = F.aggregate("classes", F.lit(0.0), lambda acc, c: acc + (c["weight"] - expected * c["size"]) ** 2 / (expected * c["size"]))
+    absent = n - F.aggregate("classes", F.lit(0.0), lambda acc, c: acc + c["size"])
+    chi2 = part + expected * absent
+    return per_term.select("term", "documents", F.when(chi2 < 1e-9, 0.0).otherwise(chi2).alias("chi2"))

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -545,3 +545,64 @@ def crop_yield_explanations(spark: SparkSession, root: str) -> DataFrame:
     ranked = means.join(F.broadcast(lookup), "i").select("feature", "mean_abs_contribution")
     return ranked.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("mean_abs_contribution"), F.asc("feature"))).cast("int"))
+
+
+def yield_errors_by_crop(spark: SparkSession, root: str) -> DataFrame:
+    """How far the least-squares yield regression errs for each crop.
+
+    The ten rows with the greatest errors go to ``reports/worst_yield_errors``.
+    """
+    rows = _ols_rows(spark, root)
+    errors = rows.withColumn("residual", -_ols_fit(rows)["resid"])
+    size = F.abs("residual")
+    worst = errors.orderBy(size.desc(), *rows.columns).limit(10)
+    Lake(spark).publish(worst, "reports/worst_yield_errors")
+    return errors.groupBy("item").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("residual").alias("mean_residual"), F.avg(size).alias("mae"),
+        F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"), F.max(size).alias("max_abs_residual"))
+
+
+def weighted_scores(tp: int, fp: int, fn: int, tn: int) -> tuple[float, float, float, float]:
+    """Accuracy, and precision, recall and F1 averaged over both classes by their number of rows."""
+    n = tp + fp + fn + tn
+    if not n:
+        return 0.0, 0.0, 0.0, 0.0
+    means = np.zeros(3)
+    for hit, false, missed in ((tp, fp, fn), (tn, fn, fp)):
+        precision = hit / (hit + false) if hit + false else 0.0
+        recall = hit / (hit + missed) if hit + missed else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        means += np.array([precision, recall, f1]) * (hit + missed) / n
+    return (tp + tn) / n, *map(float, means)
+
+
+def yield_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Three classifiers of the high-yield label, measured on held-out rows; the best by F1 is saved.
+
+    Features are prepared once, from the training rows, and shared by all three.
+    """
+    df = crops(spark, root)
+    high = (F.col(LABEL) > F.lit(high_yield_threshold(df))).cast("int").alias("high_yield")
+    data = df.select("*", split_column(df).alias("split"), high)
+    prepared = Pipeline(stages=feature_stages()).fit(data.filter("split = 'train'"))
+    rows = prepared.transform(data).select("split", "high_yield", "features").persist()
+    common = {"featuresCol": "features", "labelCol": "high_yield"}
+    models = {
+        "boosted_trees": GBTClassifier(maxIter=50, stepSize=0.1, maxDepth=5, seed=SEED, **common),
+        "logistic_regression": LogisticRegression(regParam=0.05, **common),
+        "random_forest": RandomForestClassifier(numTrees=100, maxDepth=8, seed=SEED, **common),
+    }
+    fitted, found = {}, []
+    for name, model in models.items():
+        fitted[name] = model.fit(rows.filter("split = 'train'"))
+        said, true = F.col("prediction") == 1, F.col("high_yield") == 1
+        counts = fitted[name].transform(rows.filter("split = 'test'")).agg(
+            F.count_if(said & true), F.count_if(said & ~true), F.count_if(~said & true), F.count_if(~said & ~true)).first()
+        found.append((name, sum(counts), *counts, *weighted_scores(*counts)))
+    rows.unpersist()
+    best = min(found, key=lambda r: (-r[-1], r[0]))[0]
+    PipelineModel(stages=[*prepared.stages, fitted[best]]).write().overwrite().save(
+        Lake(spark).path("models/yield_classifier/v=" + str(int(time.time() * 1000))))
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in found], "model string, rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+                                             "accuracy double, precision double, recall double, f1 double, best boolean")

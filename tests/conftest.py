@@ -14,7 +14,7 @@ if str(REPO) not in sys.path:
 
 TABLES = ["stations", "sensor_readings", "weather", "access_log", "shop_customers", "shop_orders",
           "site_visits", "campaigns", "race_results", "crop_yield", "catalog_products", "documents",
-          "labels", "pages", "embeddings", "benchmark", "lineitem", "store_sales", "login_log"]
+          "labels", "pages", "embeddings", "benchmark", "lineitem", "store_sales", "login_log", "event_payloads"]
 
 
 def data_dir(sf: str) -> str:
