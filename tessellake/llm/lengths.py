@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessellake.llm.bpe import encoder_on_workers
 from tessellake.llm.texts import text_chunks
+from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
 
 _SPAN = 4096
@@ -69,5 +70,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def document_context_limits(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals, quantiles and truncated totals of all documents for every context limit."""
-    return context_limits(length_histogram(read_table(spark, root, "documents", ["text"])))
+    """Token totals, quantiles and truncated totals of all documents for every context limit.
+
+    The histogram is written first, since its two readers would each encode every text.
+    """
+    histogram = length_histogram(read_table(spark, root, "documents", ["text"]))
+    return context_limits(Lake(spark).publish_and_read(histogram, "corpus/token_lengths"))
