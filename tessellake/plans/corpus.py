@@ -143,8 +143,8 @@ def corpus_stats_by_language(spark: SparkSession, root: str, k: int = 10) -> Dat
 def document_text_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` documents matching any term of a query passage, scored by summed TF-IDF.
 
-    The query is the first benchmark passage; its distinct terms form a table
-    bounded by one text and are broadcast after a size check.
+    The query is the first benchmark passage; Spark joins its distinct
+    terms in the way that their real size allows.
     """
     bench = read_table(spark, root, "benchmark")
     first = bench.orderBy("item_id").limit(1).select(F.col("item_id").alias("doc_id"), "text")

@@ -345,6 +345,7 @@ def rule_score_roc_pr(spark: SparkSession, root: str) -> DataFrame:
     Counts per distinct score are accumulated from the highest score down
     (bucketed running totals); every curve quantity is then a sum or arg-max
     over those rows, using the previous point = cumulative minus the current.
+    A figure that needs a class without rows is NULL.
     """
     scored = _rule_frame(spark, root).filter(F.col("average_rain_fall_mm_per_year").isNotNull()) \
         .select(F.col("average_rain_fall_mm_per_year").alias("s"), "label")
@@ -354,14 +355,16 @@ def rule_score_roc_pr(spark: SparkSession, root: str) -> DataFrame:
     P, N = float(tot["P"] or 0), float(tot["N"] or 0)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
-    tpr, fpr, tpr0, fpr0 = tp / P, fp / N, tp0 / P, fp0 / N
+    tpr, tpr0 = F.try_divide(tp, F.lit(P)), F.try_divide(tp0, F.lit(P))
+    fpr, fpr0 = F.try_divide(fp, F.lit(N)), F.try_divide(fp0, F.lit(N))
     prec = tp / (tp + fp)
     f1 = 2 * tp / (2 * tp + (fp) + (P - tp))
     r = cum.agg(F.sum((fpr - fpr0) * (tpr + tpr0) / 2).alias("auc"),
                 F.sum((tpr - tpr0) * prec).alias("ap"),
                 F.max_by(F.struct(f1.alias("f1"), F.col("s").alias("thr")), F.struct(f1, F.col("s"))).alias("best")
-                ).collect()[0]
-    return spark.createDataFrame([(int(P), int(N), r["auc"], r["ap"], r["best"]["thr"], r["best"]["f1"])],
+                ).select("auc", "ap", "best.*").collect()[0]
+    best = (r["thr"], r["f1"]) if P else (None, None)
+    return spark.createDataFrame([(int(P), int(N), r["auc"], r["ap"], *best)],
                                  "positives bigint, negatives bigint, auc double, average_precision double, "
                                  "best_threshold double, best_f1 double")
 

@@ -344,23 +344,31 @@ def consent_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_amount_welch_test(spark: SparkSession, root: str) -> DataFrame:
-    """Welch's t test of mean order amount, web (a) against store (b), with intervals and Cohen's d."""
+    """Welch's t test of mean order amount, web (a) against store (b), with intervals and Cohen's d.
+
+    A channel with fewer than two orders has no interval, and then there is no test: those figures are NULL.
+    """
     o = silver_orders_df(spark, root, ["channel", "total_amount"]) \
         .filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "store"))
     g = {r["channel"]: (r["n"], r["m"], r["v"]) for r in o.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"), F.avg("total_amount").alias("m"), F.var_samp("total_amount").alias("v")).collect()}
-    (na, ma, va), (nb, mb, vb) = g["web"], g["store"]
+    (na, ma, va), (nb, mb, vb) = (g.get(channel, (0, None, None)) for channel in ("web", "store"))
 
     def ci(n, m, v):
+        if n < 2:
+            return None, None
         half = dist.t_ppf(0.975, n - 1) * math.sqrt(v / n)
         return m - half, m + half
 
-    se2 = va / na + vb / nb
-    t = (ma - mb) / math.sqrt(se2)
-    df = se2 ** 2 / ((va / na) ** 2 / (na - 1) + (vb / nb) ** 2 / (nb - 1))
-    pooled = math.sqrt(((na - 1) * va + (nb - 1) * vb) / (na + nb - 2))
+    test = (None,) * 4
+    if min(na, nb) > 1 and va + vb > 0:
+        se2 = va / na + vb / nb
+        t = (ma - mb) / math.sqrt(se2)
+        df = se2 ** 2 / ((va / na) ** 2 / (na - 1) + (vb / nb) ** 2 / (nb - 1))
+        pooled = math.sqrt(((na - 1) * va + (nb - 1) * vb) / (na + nb - 2))
+        test = t, df, dist.t_two_sided(t, df), abs(ma - mb) / pooled
     return spark.createDataFrame(
-        [(na, ma, *ci(na, ma, va), nb, mb, *ci(nb, mb, vb), t, df, dist.t_two_sided(t, df), abs(ma - mb) / pooled)],
+        [(na, ma, *ci(na, ma, va), nb, mb, *ci(nb, mb, vb), *test)],
         "n_a bigint, mean_a double, ci_a_low double, ci_a_high double, n_b bigint, mean_b double, "
         "ci_b_low double, ci_b_high double, t double, df double, p_value double, cohens_d double")
 
