@@ -20,6 +20,12 @@ def _haversine(a, b):
     return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
 
 
+def test_studentized_range_is_smooth_in_its_degrees_of_freedom():
+    # for two means the range is sqrt(2) * |t|
+    for df in (1, 2, 7, 49, 51, 5_000, 200_000, 10**9):
+        assert dist.studentized_range_sf(3.0, 2, df) == pytest.approx(dist.t_two_sided(3.0 / math.sqrt(2), df), rel=1e-5)
+
+
 def test_knn_matches_brute_force(spark, sf0001):
     got = {r.vec_id: r for r in vectors.embedding_knn(spark, sf0001).collect()}
     pdf = pd.read_parquet(f"{sf0001}/embeddings.parquet")
