@@ -35,25 +35,26 @@ def sku(name: F.Column) -> F.Column:
 CURRENT_FIELDS = ["url", "name", "category", "price", "available", "rating", "tags", "comments"]
 
 
-def build_current_products(snaps: DataFrame) -> DataFrame:
+def build_current_products(snaps: DataFrame, fields: list[str] = CURRENT_FIELDS) -> DataFrame:
     """One current record per product: the last snapshot applied, with audit times.
 
     Snapshots apply in ``scraped_at`` order; ties take the smallest price text
-    (NULL last), then the smallest url.  One combinable aggregate per product.
+    (NULL last), then the smallest url.  One combinable aggregate per product,
+    which carries only the wanted ``fields``.
     """
     typed = snaps.withColumn("price", parse_price("price_text"))
     order = F.struct(newest_first("scraped_at"), F.col("price_text").isNull(), F.col("price_text"),
                      F.col("url").isNull(), F.col("url"))
     per = typed.groupBy("id").agg(
-        F.min_by(F.struct(*CURRENT_FIELDS), order).alias("_r"),
+        F.min_by(F.struct(*fields), order).alias("_r"),
         F.min("scraped_at").alias("created_at"), F.max("scraped_at").alias("updated_at"),
         F.count(F.lit(1)).alias("snapshots"))
-    return per.select("id", sku(F.col("_r.name")).alias("sku"), *[F.col(f"_r.{c}").alias(c) for c in CURRENT_FIELDS],
-                      "created_at", "updated_at", "snapshots")
+    return per.select("id", *([sku(F.col("_r.name")).alias("sku")] if "name" in fields else []),
+                      *[F.col(f"_r.{c}").alias(c) for c in fields], "created_at", "updated_at", "snapshots")
 
 
-def current_products(spark: SparkSession, root: str) -> DataFrame:
-    return build_current_products(snapshots(spark, root))
+def current_products(spark: SparkSession, root: str, fields: list[str] = CURRENT_FIELDS) -> DataFrame:
+    return build_current_products(snapshots(spark, root), fields)
 
 
 def product_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -92,14 +93,14 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def value_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` current products by rating per hundred currency units of price."""
-    cur = current_products(spark, root).filter((F.col("price") > 0) & (F.col("rating") > 0)) \
+    cur = current_products(spark, root, ["name", "price", "rating"]).filter((F.col("price") > 0) & (F.col("rating") > 0)) \
         .withColumn("value_score", F.col("rating") / (F.col("price") / 100))
     return top_k(cur, [F.desc("value_score"), F.asc("id")], k).select("rank", "id", "name", "price", "rating",
                                                                        "value_score")
 
 
 def _product_tags(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_products(spark, root)
+    cur = current_products(spark, root, ["category", "tags"])
     return cur.select("id", F.coalesce("category", F.lit("Unknown")).alias("category"),
                       F.filter(F.array_distinct(F.coalesce("tags", F.array().cast("array<string>"))),
                                lambda t: t.isNotNull()).alias("tagset"))
@@ -126,7 +127,7 @@ def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def comments_unwind(spark: SparkSession, root: str) -> DataFrame:
     """One row per comment of each current product, with its 1-based position."""
-    cur = current_products(spark, root)
+    cur = current_products(spark, root, ["comments"])
     return cur.select("id", F.posexplode("comments").alias("pos", "c")).select(
         "id", (F.col("pos") + 1).cast("int").alias("position"), F.col("c.user").alias("user"),
         F.col("c.comment").alias("comment"))
@@ -134,7 +135,7 @@ def comments_unwind(spark: SparkSession, root: str) -> DataFrame:
 
 def product_array_filters(spark: SparkSession, root: str) -> DataFrame:
     """Tag membership, sizes, first comment and some/none/every comment tests per current product."""
-    cur = current_products(spark, root)
+    cur = current_products(spark, root, ["tags", "comments"])
     tags = F.coalesce("tags", F.array().cast("array<string>"))
     comments = F.coalesce("comments", F.array().cast(cur.schema["comments"].dataType))
 
@@ -156,7 +157,7 @@ def product_array_filters(spark: SparkSession, root: str) -> DataFrame:
 
 def category_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact price quartiles per category of current products (linear interpolation)."""
-    cur = current_products(spark, root).filter(F.col("price") > 0) \
+    cur = current_products(spark, root, ["category", "price"]).filter(F.col("price") > 0) \
         .withColumn("category", F.coalesce("category", F.lit("Unknown")))
     return cur.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"), F.percentile("price", 0.25).alias("q1"),

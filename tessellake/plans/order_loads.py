@@ -23,7 +23,8 @@ def orders_with_tax(spark: SparkSession, root: str) -> DataFrame:
     """
     orders = silver_orders_df(spark, root, ["order_id", "customer_id", "product_id", "total_amount"])
     customers = silver_customers_df(spark, root).select("customer_id", "country")
-    products = current_products(spark, root).select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category")
+    products = current_products(spark, root, ["name", "category"]).select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category")
     rate = F.lit(0.0)
     for country, percent in TAX_RATES.items():
         rate = F.when(F.col("country") == country, percent).otherwise(rate)
