@@ -13,16 +13,13 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tessellake.functions.parsing import is_ipv4, parse_timestamp
 from tessellake.plans.lake import (VISIT_TS, build_silver_customers, build_silver_orders, revenue_by_country_df,
                                    top_products_revenue_df)
-from tessellake.session import ship_package
 from tessellake.sources.lake import Lake, exists, list_dirs
 
 
@@ -42,11 +39,21 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    done = [d for d in list_dirs(spark, folder) if d.startswith("batch=") and exists(spark, f"{folder}/{d}/_SUCCESS")]
+def _batches(spark: SparkSession, folder: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+    """What finished batches wrote to ``folder``, with the number of the ``batch``; None if none has finished.
+
+    Folders partitioned by a column need their ``schema``, as a batch without
+    rows leaves no file to read it from.  A batch that may be a replay passes
+    its own number as ``before``, and so leaves out what it wrote the first time.
+    """
+    done = [d for d in list_dirs(spark, folder) if d.startswith("batch=") and exists(spark, f"{folder}/{d}/_SUCCESS")
+            and (before is None or int(d.removeprefix("batch=")) < before)]
     if not done:
         return None
-    return spark.read.parquet(*[f"{folder}/{d}" for d in done])
+    reader = spark.read.option("basePath", folder)
+    if schema:
+        reader = reader.schema(f"{schema}, batch int")
+    return reader.parquet(*[f"{folder}/{d}" for d in done])
 
 
 ORDER_SCHEMA = ("order_id bigint, customer_id bigint, product_id int, quantity int, unit_price double, "
@@ -97,35 +104,32 @@ def stream_silver_visits(spark: SparkSession, root: str) -> DataFrame:
     return clean_visits_stream(spark, root)
 
 
-def _first_landing(key, pdfs, state):
-    """Emit an order the first time it is seen (earliest landing within the batch); forget it after the watermark."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(pdfs))
-    if state.exists:
-        return
-    first = batch.sort_values("landed_at", kind="stable").head(1)
-    state.update((True,))
-    horizon = int(pd.Timestamp(first["landed_at"].iloc[0]).value // 1_000_000) + 3 * 86_400_000
-    state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
-    yield first.drop(columns=["_et"])
-
-
 def dedupe_orders_stream(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet",
-                         delay: str = "3 days") -> DataFrame:
-    """Emit each order id once (its first landing); state is bounded by a ``delay`` landed_at watermark."""
-    ship_package(spark)
+                         delay_days: int = 3) -> DataFrame:
+    """Emit each order id once, in its first landing.
+
+    A batch keeps the earliest landing of each of its orders, without those
+    that earlier batches emitted.  Emitted orders lie in folders by landing day,
+    and a batch reads back only ``delay_days`` before its own earliest landing:
+    an order lands again sooner than that, so no older day needs to be kept.
+    """
     base = _stream_dir(spark, "order_dedup", f"{folder}|{pattern}")
     schema = StructType.fromDDL(ORDER_SCHEMA)
-    # watermarks need a zoned timestamp: a cast copy of landed_at carries event time
-    stream = file_stream(spark, folder, pattern, schema) \
-        .withColumn("_et", F.col("landed_at").cast("timestamp")).withWatermark("_et", delay)
-    deduped = stream.groupBy("order_id").applyInPandasWithState(
-        _first_landing, outputStructType=schema, stateStructType="seen boolean", outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout)
-    _run(deduped.writeStream.format("parquet").option("path", f"{base}/table"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("order_id").agg(F.min_by(F.struct(*schema.names), "landed_at").alias("row")).select("row.*")
+        emitted = _batches(spark, f"{base}/table", f"{ORDER_SCHEMA}, landed_on date", before=batch_id)
+        if emitted is not None:
+            since = batch.agg(F.date_sub(F.to_date(F.min("landed_at")), delay_days)).first()[0]
+            recent = emitted.filter(F.col("landed_on") >= F.lit(since)) if since else emitted
+            first = first.join(recent.select("order_id"), "order_id", "left_anti")
+        first.select(*schema.names, F.to_date("landed_at").alias("landed_on")).write.mode("overwrite") \
+            .partitionBy("landed_on").parquet(f"{base}/table/batch={batch_id}")
+
+    stream = file_stream(spark, folder, pattern, schema)
+    _run(stream.writeStream.foreachBatch(write), f"{base}/checkpoint")
+    out = _batches(spark, f"{base}/table", f"{ORDER_SCHEMA}, landed_on date")
+    return spark.createDataFrame([], schema) if out is None else out.select(*schema.names)
 
 
 def stream_order_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -139,32 +143,42 @@ def _staged_orders(spark: SparkSession, base: str) -> DataFrame | None:
 
 
 def daily_sales_stream(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet",
-                       delay: str = "26 hours") -> DataFrame:
+                       delay: str = "4 days") -> DataFrame:
     """Revenue per order day kept current as order files land.
 
-    Each micro-batch stages its raw rows under its batch id (a replay
-    overwrites the same folder), then the day table is recomputed with
-    one-day tumbling windows over the latest landing of every order staged so
-    far, so corrections landing later replace earlier totals.  The watermark on
-    ``order_ts`` allows orders to land more than a day late; no stateful
-    operator drops rows, so no valid order is lost as late.
+    A landing counts once: streaming state remembers landings until the
+    watermark on the order's time passes them.  Orders land up to a day after
+    that time and are corrected up to two days later, so ``delay`` keeps all.
+
+    Each batch stores its cleaned rows by order day, then adds up only the days
+    that it touches, in one-day tumbling windows over the latest landing of
+    each order.  A correction keeps its order's time, so it touches the day that
+    it corrects.  The last total of a day is the current one; a replayed batch
+    overwrites its own folders.
     """
     base = _stream_dir(spark, "daily_sales", f"{folder}|{pattern}")
     stream = file_stream(spark, folder, pattern, StructType.fromDDL(ORDER_SCHEMA)) \
         .withColumn("event_ts", parse_timestamp("order_ts", ["yyyy-MM-dd HH:mm:ss[.f]"]).cast("timestamp")) \
-        .withWatermark("event_ts", delay)
+        .filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay) \
+        .dropDuplicatesWithinWatermark(["order_id", "landed_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("event_ts").write.mode("overwrite").parquet(f"{base}/staged/batch={batch_id}")
-        orders = _staged_orders(spark, base)
-        days = orders.groupBy(F.window("order_ts", "1 day").alias("w")) \
-            .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
-                 F.count_distinct("order_id").alias("orders")) \
-            .select(F.to_date(F.col("w.start")).alias("order_date"), "revenue", "orders")
-        Lake(spark, base).publish(days, "gold")
+        landed = batch.drop("event_ts").withColumn("order_day", F.substring("order_ts", 1, 10))
+        landed.write.mode("overwrite").partitionBy("order_day").parquet(f"{base}/landed/batch={batch_id}")
+        held = _batches(spark, f"{base}/landed", f"{ORDER_SCHEMA}, order_day string")
+        touched = [r[0] for r in held.filter(F.col("batch") == batch_id).select("order_day").distinct().collect()]
+        orders = build_silver_orders(held.filter(F.col("order_day").isin(touched)), ["order_id", "order_ts", "total_amount"])
+        orders.groupBy(F.window("order_ts", "1 day").alias("w")) \
+            .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("orders")) \
+            .select(F.to_date(F.col("w.start")).alias("order_date"), "revenue", "orders") \
+            .write.mode("overwrite").parquet(f"{base}/days/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write), f"{base}/checkpoint")
-    return Lake(spark, base).current("gold")
+    days = _batches(spark, f"{base}/days")
+    if days is None:
+        return spark.createDataFrame([], "order_date date, revenue double, orders bigint")
+    return days.groupBy("order_date").agg(F.max_by(F.struct("revenue", "orders"), "batch").alias("last")) \
+        .select("order_date", "last.revenue", "last.orders")
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
