@@ -9,6 +9,11 @@ gathered on the driver except results bounded by parameters (a vocabulary of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, NGram
@@ -30,9 +35,10 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def tokenize_documents(docs: DataFrame) -> DataFrame:
+def tokenize_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """Clean text and tokens of every document, beside the columns that ``keep`` names."""
     clean = clean_text(F.coalesce(F.col("text"), F.lit("")))
-    out = docs.select("doc_id", clean.alias("clean_text"))
+    out = docs.select("doc_id", *keep, clean.alias("clean_text"))
     return out.withColumn("tokens", tokens(F.col("clean_text"))) \
         .withColumn("n_tokens", F.size("tokens").cast("int"))
 
@@ -52,16 +58,22 @@ def term_counts(tok: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
-def tf_idf(tok: DataFrame) -> DataFrame:
-    """Length-normalised term frequency times smoothed inverse document frequency."""
+def tf_idf(tok: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Length-normalised term frequency times smoothed inverse document frequency.
+
+    With ``wanted`` (column ``term``), other terms are left out before anything is counted.
+    """
     n_docs = tok.count()
-    counts = term_counts(tok)
+    terms = tok.select("doc_id", "n_tokens", F.explode("tokens").alias("term"))
+    if wanted is not None:
+        terms = terms.join(wanted, "term", "left_semi")
+    counts = terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"),
+                                                 F.max("n_tokens").alias("n_tokens"))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    lengths = tok.select("doc_id", "n_tokens")
-    j = counts.join(df, "term").join(lengths, "doc_id")
     idf = F.log((F.lit(n_docs + 1.0)) / (F.col("df") + 1)) + 1
     tf = F.col("count") / F.col("n_tokens")
-    return j.select("doc_id", "term", "count", tf.alias("tf"), "df", idf.alias("idf"), (tf * idf).alias("tfidf"))
+    return counts.join(df, "term").select("doc_id", "term", "count", tf.alias("tf"), "df", idf.alias("idf"),
+                                          (tf * idf).alias("tfidf"))
 
 
 def term_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -82,12 +94,10 @@ def bag_of_words_vocabulary(spark: SparkSession, root: str, min_df: int = 2, max
         .filter(F.col("df") >= min_df)
     vocab = top_k(per_term, [F.desc("total_count"), F.asc("term")], max_features, "index") \
         .withColumn("index", F.col("index") - 1)
-    # the vocabulary is capped at max_features rows, so it is safe to broadcast
-    kept_pairs = counts.join(F.broadcast(vocab.select("term")), "term").count()
-    k = vocab.count()
-    density = kept_pairs / (n_docs * k) if n_docs and k else None
+    # filled cells of the document-term matrix are the documents of all kept terms
+    density = F.sum("df").over(Window.partitionBy()) / (F.lit(float(n_docs)) * F.count(F.lit(1)).over(Window.partitionBy()))
     return vocab.select("term", F.col("index").cast("int"), "df", F.col("total_count").cast("bigint"),
-                        F.lit(density).cast("double").alias("density"))
+                        density.alias("density"))
 
 
 def adjacent_pairs(tok: DataFrame) -> DataFrame:
@@ -123,7 +133,7 @@ def detect_phrases(spark: SparkSession, root: str, min_count: int = 5, threshold
 def corpus_stats_by_language(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per language: documents, mean characters and tokens, and the ``k`` most frequent words."""
     docs = documents(spark, root).select("doc_id", "lang", "text")
-    tok = tokenize_documents(docs).join(docs.select("doc_id", "lang", "text"), "doc_id")
+    tok = tokenize_documents(docs, "lang", "text")
     stats = tok.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"),
                                     F.avg(F.coalesce(F.char_length("text"), F.lit(0))).alias("mean_chars"),
                                     F.avg("n_tokens").alias("mean_tokens"))
@@ -149,80 +159,91 @@ def document_text_search(spark: SparkSession, root: str, k: int = 10) -> DataFra
     bench = read_table(spark, root, "benchmark")
     first = bench.orderBy("item_id").limit(1).select(F.col("item_id").alias("doc_id"), "text")
     q_terms = tokenize_documents(first).select(F.explode("tokens").alias("term")).distinct()
-    weights = term_weights(spark, root)
-    hits = weights.join(q_terms, "term")
+    hits = tf_idf(document_tokens(spark, root), q_terms)
     scores = hits.groupBy("doc_id").agg(F.sum("tfidf").alias("score"),
                                         F.count_distinct("term").cast("int").alias("matched"))
     return top_k(scores, [F.desc("score"), F.asc("doc_id")], k).select("rank", "doc_id", "score", "matched")
 
 
-def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
-    """All document pairs with TF-IDF cosine similarity strictly above ``threshold`` (exact).
+def same_words(tok: DataFrame) -> DataFrame:
+    """(doc_id, first): documents with the same words equally often share the smallest id among them."""
+    keyed = tok.filter("n_tokens > 0").select("doc_id", F.sha2(F.concat_ws(" ", F.array_sort("tokens")), 256).alias("words"))
+    return keyed.join(keyed.groupBy("words").agg(F.min("doc_id").alias("first")), "words").select("doc_id", "first").distinct()
 
-    Prefix filtering with a suffix bound.  Weights are L2-normalised and each
-    document's terms ordered rarest first; its prefix is the leading terms
-    while the mass from there to the end still exceeds threshold², so the
-    remaining suffix has norm at most ``threshold``.  For a pair (a, b):
 
-    * K, the dot product over terms in either prefix, comes from probing each
-      prefix term against the documents holding it (a rare-term join, never
-      all pairs under a common term);
-    * the rest of the dot product only involves terms in both suffixes and is
-      at most sqrt(s_a * s_b), the product of the suffix norms.
+def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """All document pairs with TF-IDF cosine similarity strictly above ``threshold`` (exact).
 
-    Pairs with K + sqrt(s_a * s_b) <= threshold are dropped (this includes
-    every pair no probe finds); the few survivors get their suffix-suffix part
-    computed exactly.
+    Documents with the same words are compared once, by their first.  Each
+    document's terms stand in one order for all, rarest first, with unit
+    length; its prefix ends where the terms after it have a norm of at most
+    ``threshold``.  The part of a dot product from the first common term on is
+    at most the norm of either document from there, so a pair above the
+    threshold has that term in both prefixes.  Joining prefixes to prefixes
+    thus finds every pair, without meeting common words.
+
+    A candidate's dot product over its common prefix terms, plus the product of
+    the norms after the last of them, bounds its cosine.  Only pairs whose bound
+    exceeds the threshold are computed in full.
     """
-    t2 = threshold * threshold
-    wts = term_weights(spark, root).select("doc_id", "term", "tfidf", "df")
-    norms = wts.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
-    unit = wts.join(norms, "doc_id").filter(F.col("norm") > 0) \
-        .select("doc_id", "term", "df", (F.col("tfidf") / F.col("norm")).alias("w"))
-    # mass from this term to the end of the rare-first order, within one document
-    suffix = Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("term")) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    ranked = unit.withColumn("in_prefix", F.sum(F.col("w") * F.col("w")).over(suffix) > t2 - 1e-12) \
-        .select("doc_id", "term", "w", "in_prefix").checkpoint()
-    tail = ranked.groupBy("doc_id").agg(F.sum(F.when(~F.col("in_prefix"), F.col("w") * F.col("w"))
-                                              .otherwise(0.0)).alias("s"))
-    probe = ranked.filter("in_prefix").select(F.col("doc_id").alias("p"), "term", F.col("w").alias("wp"))
-    other = ranked.select(F.col("doc_id").alias("o"), "term", F.col("w").alias("wo"),
-                          F.col("in_prefix").alias("o_prefix"))
-    # a term in both prefixes is seen from both sides: keep it once
-    hits = probe.join(other, "term").filter((F.col("p") != F.col("o")) & (~F.col("o_prefix") | (F.col("p") < F.col("o"))))
-    known = hits.groupBy(F.least("p", "o").alias("doc_a"), F.greatest("p", "o").alias("doc_b")) \
-        .agg(F.sum(F.col("wp") * F.col("wo")).alias("k"))
-    ta, tb = tail.select(F.col("doc_id").alias("doc_a"), F.col("s").alias("sa")), \
-        tail.select(F.col("doc_id").alias("doc_b"), F.col("s").alias("sb"))
-    alive = known.join(ta, "doc_a").join(tb, "doc_b") \
-        .filter(F.col("k") + F.sqrt(F.col("sa") * F.col("sb")) > threshold).select("doc_a", "doc_b", "k").checkpoint()
-    sfx = ranked.filter(~F.col("in_prefix"))
-    sa = sfx.select(F.col("doc_id").alias("doc_a"), "term", F.col("w").alias("wa"))
-    sb = sfx.select(F.col("doc_id").alias("doc_b"), "term", F.col("w").alias("wb"))
-    rest = alive.join(sa, "doc_a").join(sb, ["doc_b", "term"]) \
-        .groupBy("doc_a", "doc_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("r"))
-    scored = alive.join(rest, ["doc_a", "doc_b"], "left") \
-        .select("doc_a", "doc_b", (F.col("k") + F.coalesce("r", F.lit(0.0))).alias("cosine"))
-    return scored.filter(F.col("cosine") > threshold) \
-        .select("doc_a", "doc_b", F.least(F.col("cosine"), F.lit(1.0)).alias("cosine"))
+    tok = document_tokens(spark, root)
+    lake = Lake(spark)
+    members = lake.publish_and_read(same_words(tok), "corpus/same_words")
+    firsts = members.filter("doc_id = first").select("doc_id")
+    square = F.col("tfidf") * F.col("tfidf")
+    document = Window.partitionBy("doc_id")
+    to_end = document.orderBy(F.desc("df"), F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
+    masses = tf_idf(tok).join(firsts, "doc_id", "left_semi").select(
+        "doc_id", "term", "tfidf", F.sum(square).over(document).alias("total"), F.sum(square).over(to_end).alias("from_here"))
+    unit = lake.publish_and_read(masses.select(
+        "doc_id", "term", (F.col("tfidf") / F.sqrt("total")).alias("w"),
+        (F.col("from_here") / F.col("total") > threshold * threshold - 1e-9).alias("in_prefix"),
+        F.greatest((F.col("from_here") - square) / F.col("total"), F.lit(0.0)).alias("after")), "corpus/unit_weights")
+
+    def side(rows: DataFrame, s: str) -> DataFrame:
+        return rows.select(F.col("doc_id").alias(f"doc_{s}"), "term", F.col("w").alias(f"w_{s}"), F.col("after").alias(f"after_{s}"))
+
+    prefixes = unit.filter("in_prefix")
+    dot = F.sum(F.col("w_a") * F.col("w_b"))
+    candidates = side(prefixes, "a").join(side(prefixes, "b"), "term").filter("doc_a < doc_b").groupBy("doc_a", "doc_b").agg(
+        dot.alias("known"), F.min(F.sqrt(F.col("after_a") * F.col("after_b"))).alias("rest")) \
+        .filter(F.col("known") + F.col("rest") > threshold - 1e-9).select("doc_a", "doc_b")
+    scored = candidates.join(side(unit, "a"), "doc_a").join(side(unit, "b"), ["doc_b", "term"]) \
+        .groupBy("doc_a", "doc_b").agg(F.least(dot, F.lit(1.0)).alias("cosine")).filter(F.col("cosine") > threshold)
+    classes = scored.unionByName(firsts.select(F.col("doc_id").alias("doc_a"), F.col("doc_id").alias("doc_b"),
+                                               F.lit(1.0).alias("cosine")))
+    left, right = (members.select(F.col("first").alias(f"doc_{s}"), F.col("doc_id").alias(s)) for s in "ab")
+    return classes.join(left, "doc_a").join(right, "doc_b") \
+        .filter((F.col("doc_a") != F.col("doc_b")) | (F.col("a") < F.col("b"))) \
+        .select(F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b"), "cosine")
 
 
 def encode_sequences(spark: SparkSession, root: str, max_words: int = 1000, max_len: int = 50) -> DataFrame:
     """Each document as ``max_len`` word ids (most frequent word = 1), left-padded with 0, last ids kept.
 
-    Only ids below ``max_words`` are used, so the id map has at most
-    ``max_words - 1`` entries and is applied as a literal map on executors.
+    Only ids below ``max_words`` are used, so at most ``max_words - 1`` words go
+    to the tasks, which look up all tokens of a batch at once.
     """
     tok = document_tokens(spark, root)
     freq = tok.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    vocab = top_k(freq, [F.desc("n"), F.asc("term")], max_words - 1, "id").collect()
-    ids = F.create_map(*[x for r in vocab for x in (F.lit(r["term"]), F.lit(int(r["id"])))]) if vocab \
-        else F.create_map().cast("map<string,int>")
-    seq = F.filter(F.transform("tokens", lambda t: F.try_element_at(ids, t)), lambda x: x.isNotNull())
-    last = F.slice(seq, F.greatest(F.size(seq) - max_len + 1, F.lit(1)), max_len)
-    padded = F.concat(F.array_repeat(F.lit(0), F.greatest(F.lit(max_len) - F.size(last), F.lit(0))), last)
-    return tok.select("doc_id", padded.cast("array<int>").alias("ids"))
+    words = [r["term"] for r in top_k(freq, [F.desc("n"), F.asc("term")], max_words - 1, "id").orderBy("id").collect()]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words = pa.array(words, pa.string())
+        for batch in batches:
+            n, tokens = batch.num_rows, batch.column("tokens")
+            found = pc.index_in(tokens.flatten().cast(pa.string()), value_set=known_words)
+            row = np.repeat(np.arange(n), pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
+            known = found.is_valid().to_numpy(zero_copy_only=False)
+            ids, row = found.drop_null().to_numpy() + 1, row[known]
+            ends = np.cumsum(np.bincount(row, minlength=n))
+            place = max_len - (ends[row] - np.arange(len(row)))
+            out = np.zeros((n, max_len), np.int32)
+            out[row[place >= 0], place[place >= 0]] = ids[place >= 0]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * max_len), pa.array(out.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+
+    return tok.select("doc_id", "tokens").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def latent_semantics(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -350,8 +371,6 @@ def nearest_words(queries: DataFrame, words: DataFrame, k: int, block_rows: int
     bytes and once per block of the other side.  A task holds one block of each
     side and scores it in slices.
     """
-    import numpy as np
-    import pyarrow as pa
 
     def packed(df: DataFrame, other_blocks: int, names: tuple[str, str]) -> DataFrame:
         def pack(table: pa.Table) -> pa.Table:
