@@ -41,6 +41,19 @@ def sales_profitability(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("profit") * priority).alias("weighted_profit"))
 
 
+def sales_average_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Mean discount per region and department: of all sales alike, and weighted by each sale's amount.
+
+    Sales without a discount or an amount count in neither mean.  The weighted
+    mean is NULL where the amounts add up to nothing.
+    """
+    sales = read_table(spark, root, "store_sales", ["region", "department", "discount", "sales"]) \
+        .filter("discount IS NOT NULL AND sales IS NOT NULL")
+    return sales.groupBy("region", "department").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.avg("discount").alias("mean_discount"),
+        F.try_divide(F.sum(F.col("discount") * F.col("sales")), F.sum("sales")).alias("weighted_discount"))
+
+
 def sales_loyalty_scores(spark: SparkSession, root: str) -> DataFrame:
     """Amount after the customer's status discount, and loyalty points, for every sale.
 

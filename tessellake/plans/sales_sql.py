@@ -18,6 +18,12 @@ SELECT *, CASE WHEN revenue <> 0 THEN profit / revenue END AS margin,
 FROM g
 """
 
+SALES_AVERAGE_DISCOUNTS = """
+SELECT region, department, count(*) AS sales_count, avg(discount) AS mean_discount,
+  sum(discount * sales) / nullif(sum(sales), 0) AS weighted_discount
+FROM store_sales WHERE discount IS NOT NULL AND sales IS NOT NULL GROUP BY region, department
+"""
+
 LOGIN_LOG_PARSE = r"""
 WITH p AS (
   SELECT log_message, regexp_extract(log_message, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AS logged_at,

@@ -228,6 +228,21 @@ def visitors_without_orders(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.max("ts").alias("last_visit"))
 
 
+def customer_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How far customers and orders match: both found, customers who never ordered, orders of unknown customers.
+
+    Orders are added up per customer before the join, so a customer with many
+    orders is one row in it.
+    """
+    per_customer = silver_orders_df(spark, root, ["customer_id", "order_id", "total_amount"]).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    known = silver_customers_df(spark, root).select("customer_id", F.lit(True).alias("known"))
+    found = F.when(F.col("known").isNull(), "unknown customer").when(F.col("orders").isNull(), "no orders").otherwise("matched")
+    return known.join(per_customer, "customer_id", "full").groupBy(found.alias("found")).agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 def customer_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Dense keys 1..n for clean customers in customer id order, written as a dimension table."""
     keyed = dense_keys(silver_customers_df(spark, root).select("customer_id"), "customer_id", "customer_sk")

@@ -169,3 +169,11 @@ SELECT country, n, consenting, p,
   (p + z * z / (2 * n) + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS wilson_high
 FROM p
 """
+
+CUSTOMER_ORDER_RECONCILIATION = f"""
+WITH o AS (SELECT customer_id, count(*) AS orders, sum(total_amount) AS revenue FROM ({SILVER_ORDERS}) GROUP BY customer_id),
+     c AS (SELECT customer_id FROM ({SILVER_CUSTOMERS}))
+SELECT CASE WHEN c.customer_id IS NULL THEN 'unknown customer' WHEN o.customer_id IS NULL THEN 'no orders' ELSE 'matched' END AS found,
+  count(*) AS customers, coalesce(sum(orders), 0)::BIGINT AS orders, coalesce(sum(revenue), 0.0) AS revenue
+FROM c FULL JOIN o ON c.customer_id = o.customer_id GROUP BY 1
+"""

@@ -9,7 +9,7 @@ from tessellake.sources.lake import Lake
 
 @pytest.mark.parametrize("job, sql", [
     (sales.lineitem_price_bands, sales_sql.LINEITEM_PRICE_BANDS), (sales.sales_profitability, sales_sql.SALES_PROFITABILITY),
-    (sales.login_log_parse, sales_sql.LOGIN_LOG_PARSE)], ids=lambda x: getattr(x, "__name__", ""))
+    (sales.sales_average_discounts, sales_sql.SALES_AVERAGE_DISCOUNTS), (sales.login_log_parse, sales_sql.LOGIN_LOG_PARSE)], ids=lambda x: getattr(x, "__name__", ""))
 def test_equals_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
