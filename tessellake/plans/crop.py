@@ -116,9 +116,10 @@ def crop_yield_high_yield_label(spark: SparkSession, root: str) -> DataFrame:
 def _classification_rows(pred: DataFrame, label: str, by: str = "split") -> DataFrame:
     """Accuracy and support-weighted F1 per ``by`` value, from confusion counts."""
     cells = pred.groupBy(by, label, F.col("prediction").cast("int").alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    counted = cells.collect()
     out = []
-    for key in sorted({r[by] for r in cells.collect()}):
-        cc = {(r[label], r["p"]): r["n"] for r in cells.filter(F.col(by) == key).collect()}
+    for key in sorted({r[by] for r in counted}):
+        cc = {(r[label], r["p"]): r["n"] for r in counted if r[by] == key}
         classes = sorted({k[0] for k in cc} | {k[1] for k in cc})
         total = sum(cc.values())
         acc = sum(cc.get((c, c), 0) for c in classes) / total

@@ -250,9 +250,10 @@ def country_statistics(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sales gold
 
 def sales_by_day_df(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per day; ``orders`` holds each order once."""
     return orders.groupBy("order_date").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"))
+        F.count("order_id").alias("orders"))
 
 
 def top_products_revenue_df(orders: DataFrame) -> DataFrame:

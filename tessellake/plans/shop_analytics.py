@@ -47,8 +47,8 @@ def orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("quantity") <= 0, F.lit("bad_quantity"))
               .when(F.col("unit_price").isNull() | (F.col("unit_price") < 0), F.lit("bad_price"))
               .otherwise(F.lit("valid")))
-    labelled = flagged.withColumn("reason", reason).drop("_known")
     lake = Lake(spark)
+    labelled = lake.publish_and_read(flagged.withColumn("reason", reason).drop("_known"), "quarantine/labelled")
     stamp_valid = lake.publish(labelled.filter(F.col("reason") == "valid").drop("reason"), "quarantine/valid")
     stamp_rej = lake.publish(labelled.filter(F.col("reason") != "valid"), "quarantine/rejected")
     written = spark.read.parquet(stamp_valid).withColumn("reason", F.lit("valid")) \
@@ -394,6 +394,7 @@ def channel_amount_mann_whitney(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("total_amount").isNotNull() & F.col("channel").isin("web", "mobile"))
     per = o.groupBy("total_amount").agg(F.count(F.lit(1)).alias("t"),
                                         F.count_if(F.col("channel") == "web").alias("t_web"))
+    per = Lake(spark).publish_and_read(per, "reports/channel_amount_counts")
     r = midranks(per, "total_amount").agg(
         F.sum("t_web").alias("n1"), F.sum(F.col("t") - F.col("t_web")).alias("n2"),
         F.sum(F.col("t_web") * F.col("midrank")).alias("r1"),
