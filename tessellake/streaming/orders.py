@@ -42,8 +42,7 @@ def _run(writer, checkpoint: str) -> None:
 def _batches(spark: SparkSession, folder: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
     """What finished batches wrote to ``folder``, with the number of the ``batch``; None if none has finished.
 
-    Folders partitioned by a column need their ``schema``, as a batch without
-    rows leaves no file to read it from.  A batch that may be a replay passes
+    With ``schema``, batches without rows may have left no file to read it from.  A batch that may be a replay passes
     its own number as ``before``, and so leaves out what it wrote the first time.
     """
     done = [d for d in list_dirs(spark, folder) if d.startswith("batch=") and exists(spark, f"{folder}/{d}/_SUCCESS")
@@ -109,26 +108,25 @@ def dedupe_orders_stream(spark: SparkSession, folder: str, pattern: str = "shop_
     """Emit each order id once, in its first landing.
 
     A batch keeps the earliest landing of each of its orders, without those
-    that earlier batches emitted.  Emitted orders lie in folders by landing day,
+    that earlier batches emitted.  Emitted orders are stored in landing order,
     and a batch reads back only ``delay_days`` before its own earliest landing:
-    an order lands again sooner than that, so no older day needs to be kept.
+    an order lands again sooner than that, so older ones need no look.
     """
     base = _stream_dir(spark, "order_dedup", f"{folder}|{pattern}")
     schema = StructType.fromDDL(ORDER_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("order_id").agg(F.min_by(F.struct(*schema.names), "landed_at").alias("row")).select("row.*")
-        emitted = _batches(spark, f"{base}/table", f"{ORDER_SCHEMA}, landed_on date", before=batch_id)
+        emitted = _batches(spark, f"{base}/table", ORDER_SCHEMA, before=batch_id)
         if emitted is not None:
-            since = batch.agg(F.date_sub(F.to_date(F.min("landed_at")), delay_days)).first()[0]
-            recent = emitted.filter(F.col("landed_on") >= F.lit(since)) if since else emitted
+            since = batch.agg(F.date_sub(F.to_date(F.min("landed_at")), delay_days).cast("string")).first()[0]
+            recent = emitted.filter(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz")) if since else emitted
             first = first.join(recent.select("order_id"), "order_id", "left_anti")
-        first.select(*schema.names, F.to_date("landed_at").alias("landed_on")).write.mode("overwrite") \
-            .partitionBy("landed_on").parquet(f"{base}/table/batch={batch_id}")
+        first.select(*schema.names).repartitionByRange("landed_at").write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
 
     stream = file_stream(spark, folder, pattern, schema)
     _run(stream.writeStream.foreachBatch(write), f"{base}/checkpoint")
-    out = _batches(spark, f"{base}/table", f"{ORDER_SCHEMA}, landed_on date")
+    out = _batches(spark, f"{base}/table", ORDER_SCHEMA)
     return spark.createDataFrame([], schema) if out is None else out.select(*schema.names)
 
 
@@ -150,7 +148,7 @@ def daily_sales_stream(spark: SparkSession, folder: str, pattern: str = "shop_or
     watermark on the order's time passes them.  Orders land up to a day after
     that time and are corrected up to two days later, so ``delay`` keeps all.
 
-    Each batch stores its cleaned rows by order day, then adds up only the days
+    Each batch stores its rows in the order of their days, then adds up only the days
     that it touches, in one-day tumbling windows over the latest landing of
     each order.  A correction keeps its order's time, so it touches the day that
     it corrects.  The last total of a day is the current one; a replayed batch
@@ -164,7 +162,7 @@ def daily_sales_stream(spark: SparkSession, folder: str, pattern: str = "shop_or
 
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = batch.drop("event_ts").withColumn("order_day", F.substring("order_ts", 1, 10))
-        landed.write.mode("overwrite").partitionBy("order_day").parquet(f"{base}/landed/batch={batch_id}")
+        landed.repartitionByRange("order_day", "order_id").write.mode("overwrite").parquet(f"{base}/landed/batch={batch_id}")
         held = _batches(spark, f"{base}/landed", f"{ORDER_SCHEMA}, order_day string")
         touched = [r[0] for r in held.filter(F.col("batch") == batch_id).select("order_day").distinct().collect()]
         orders = build_silver_orders(held.filter(F.col("order_day").isin(touched)), ["order_id", "order_ts", "total_amount"])
