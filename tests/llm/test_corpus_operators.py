@@ -165,6 +165,15 @@ def test_scores_are_probabilities_and_counts_are_exact(docs, texts):
         assert found[i].score < 0
 
 
+def test_every_training_text_counts_in_the_score(spark, docs, monkeypatch):
+    network = scoring.fit_network(docs)
+    monkeypatch.setattr(scoring, "fit_network", lambda *args, **kwargs: network)
+    asked = spark.createDataFrame([(1, "quillomar vexes quillomar")], "doc_id long, text string")
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "quillomar vexes")], "doc_id long, text string"))
+    without, held = (scoring.score_texts(asked, training).first().score for training in (docs, more))
+    assert held > without + 3
+
+
 def test_pieces_cover_documents_and_fill_sequences(docs, texts, tokenizer):
     rows = packing.pack_documents(docs, capacity=64).collect()
     for i, text in enumerate(texts):
