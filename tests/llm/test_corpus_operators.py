@@ -174,6 +174,12 @@ def test_every_training_text_counts_in_the_score(spark, docs, monkeypatch):
     assert held > without + 3
 
 
+def test_copies_are_picked_for_training_by_their_share(spark):
+    rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) as text")
+    picked = [r.text for r in scoring.pick_texts(rows, wanted=600).collect()]
+    assert 500 < len(picked) < 700 and 0.25 < picked.count("the same text") / len(picked) < 0.42
+
+
 def test_pieces_cover_documents_and_fill_sequences(docs, texts, tokenizer):
     rows = packing.pack_documents(docs, capacity=64).collect()
     for i, text in enumerate(texts):
