@@ -219,6 +219,21 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
                      "a/b/d/e/f.py": ("GPL-3.0-only", "a/b/d"), "g.py": (None, None), "a/own.py": ("MIT", None), None: (None, None)}
 
 
+def test_full_licence_texts_and_headers_are_recognised(spark):
+    # holders and code made up for the test
+    texts = dict(licenses.full_texts())
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + text) for name, text in texts.items()]
+    rows += [(f"{name}/src/code.py", "x = 1") for name in texts]
+    header = "\n".join(" * " + line for line in re.findall(r".{1,70}(?:\s|$)", dict(licenses.HEADERS)["GPL-3.0-or-later"]))
+    rows += [("MIT/src/own.c", f"/*\n * Copyright 2021 Some Body\n *\n{header}\n */\n" + "int total = next + other;\n" * 90)]
+    rows += [(f"prose/{i}", sentence(random.Random(i), 50)) for i in range(200)]
+    found = {r.path: (r.license, r.licensed_by) for r in
+             licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), "path").collect()}
+    assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: (name, None) for name in texts}
+    assert {name: found[f"{name}/src/code.py"] for name in texts} == {name: (name, name) for name in texts}
+    assert found["MIT/src/own.c"] == ("GPL-3.0-or-later", None) and found["prose/7"] == (None, None)
+
+
 def test_page_text_leaves_out_template_and_surroundings(spark):
     page = ("<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><a href='/'>Home</a></nav><div class=\"ad\">buy</div>"
             "<article><h1>Title {0}</h1><p>One  {0} &amp;\n two<br>three<p>Follow us today<div class='comments'>nice</div></article>"
