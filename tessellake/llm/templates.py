@@ -38,10 +38,18 @@ _TOKEN = re.compile(
 _CLASSES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that hold no article text.
 _OUTSIDE = frozenset("head title nav footer aside form button select textarea menu dialog header".split())
-#: Words in a class, id or role that mark an element as none of the article.
-_MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
+#: Elements that hold the page or the article whatever their class says.
+_HOLDERS = frozenset("html body main article".split())
+#: Names in a class, id or role that mark an element as none of the article.
+_MARKS = ("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                    "consent discussion disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo "
-                   "promoted recommended related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+                   "promoted recommended related replies respond share sharing sidebar social sponsor sponsored subscribe widget complementary contentinfo")
+#: A mark alone or with a usual addition.  Names such as has-sidebar or comments-open tell how a page looks, and mark nothing.
+_MARKED = re.compile(
+    r"(?:(?:site|main|top|bottom|global|primary|secondary|mobile|footer|header)[-_]+)?(?:" + "|".join(_MARKS.split()) + r")"
+    r"(?:[-_]+(?:\d+|area|banner|bar|block|box|button|buttons|container|content|form|icons|inner|item|items|links|list|menu|outer|panel|"
+    r"posts|articles|section|signup|slot|text|thread|title|top|bottom|unit|widget|wrap|wrapper))*"
+    r"|(?:post|article|entry|page|blog)[-_]+(?:ads?|comments?|footer|nav|navigation|related|share|sharing|sidebar|social)")
 #: Elements that give a page its structure; only these can be frame elements.
 _FRAME = frozenset("html head body main article section div nav header footer aside form table ul ol dl figure blockquote".split())
 #: Elements that stand within a line of text.
@@ -53,8 +61,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 def _outside(name: str, attributes: str, path: str) -> bool:
     if name in _OUTSIDE:
         return not (name == "header" and "/article" in path)  # an article's own header holds its title
-    words = (w for m in _CLASSES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
-    return any(w in _MARKS for w in words)
+    if name in _HOLDERS:
+        return False
+    return any(_MARKED.fullmatch(w) for m in _CLASSES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
 
 
 def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str]]:

@@ -246,6 +246,13 @@ def test_page_text_leaves_out_template_and_surroundings(spark):
     assert found[91] == found[92] == ""
 
 
+def test_marks_on_page_containers_keep_the_article():
+    page = ('<body class="has-sidebar menu"><main class="with-nav"><div class="comments-closed no-ads"><article class="post comments-open widget">'
+            '<p>Story</p><div class="ad-slot-3">buy</div><div id="comments">nice</div><ul class="big share-buttons">send</ul></article></div></main>'
+            '<div class="site-header">Name</div><div class="widget-area">more</div></body>')
+    assert [text for text, inside in templates.page_blocks(page)[0] if inside] == ["Story"]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, 0), (None, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
