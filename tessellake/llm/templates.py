@@ -1,16 +1,14 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
-A page is a sequence of tokens: structural tags with their place in the page,
-and text blocks.  Tokens with the same number of occurrences in every page of a
-host, their occurrence vector, form an equivalence class.  The class of the
-page's root holds what the template writes once into each page: its frame and
-its fixed texts.  Frame elements nest, and what they leave open are slots.  A
-slot is part of the article unless it lies in a menu, advert or the like; a
-fixed text is template wherever it stands.
-
-Vectors are never written out.  Each page adds a hash of itself and the count
-to a token's signature, so equal vectors have equal signatures, and Spark sums
-them from partial results however many pages a host has.
+A page is a tree of frame elements with text blocks in them.  All pages of a host
+that have a frame element at the same place form a class, and classes nest as
+the elements do; the outermost holds every page with markup.  A text that stands
+on nearly all pages of a class is written by the template, be it of the whole
+host or of one kind of page.  What else a frame leaves open are slots.  A slot is
+part of the article unless it lies in a menu, advert or the like; a fixed text is
+template wherever it stands.
+
+Pages are only counted, so Spark adds up partial results however many a host has.
 """
 
 from __future__ import annotations
@@ -30,6 +28,8 @@ from tessellake.sources.tables import read_table
 
 #: Different pages that a host needs before texts they share count as template.
 LEAST_PAGES = 10
+#: Share of the pages of a class that a fixed text stands on; single pages may deviate.
+NEARLY_ALL = 0.9
 _HELD_TOKENS = 300_000
 
 _TOKEN = re.compile(
@@ -66,9 +66,10 @@ def _outside(name: str, attributes: str, path: str) -> bool:
     return any(_MARKED.fullmatch(w) for m in _CLASSES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str]]:
-    """Text blocks in page order, each with whether it may belong to the article, and the paths of frame elements."""
+def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str], list[str]]:
+    """Text blocks in page order, each with whether it may belong to the article; paths of frame elements; the path around each block."""
     blocks: list[tuple[str, bool]] = []
+    places: list[str] = []
     frame: list[str] = []
     opened: list[tuple[str, bool, str]] = []
     text: list[str] = []
@@ -78,6 +79,7 @@ def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str]]:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
             blocks.append((block, not outside))
+            places.append(path)
         text.clear()
 
     for m in _TOKEN.finditer(page):
@@ -110,7 +112,7 @@ def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str]]:
             frame.append(path)
     text.append(page[at:])
     close()
-    return blocks, frame
+    return blocks, frame, places
 
 
 def _hash(text: str) -> int:
@@ -122,60 +124,60 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _text_at(place: str, text: str) -> int:
+    return _hash(f"{place}\n{text}")
+
+
 def fixed_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``(host, fixed)``: hashes of the texts in the equivalence class of each host's page root.
+    """``(host, fixed)``: hashes of the texts that the templates of each host write, with the place of each.
 
     ``pages`` has ``host`` and ``html``.  Only hosts with at least
-    ``least_pages`` different pages, and only classes that also hold the frame,
-    make a template; copies of one page alone never do.
+    ``least_pages`` different pages, and only texts on as many pages, make a
+    template; copies of one page alone never do.  Pages without frame elements,
+    such as null, empty and broken ones, do not count.
     """
     ship_package(pages.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, int, int], list[int]] = {}
+        held: dict[tuple[str, int, int, int], list[int]] = {}
 
         def batch_of() -> pa.RecordBatch:
-            keys = list(zip(*held, strict=True)) or [(), (), ()]
+            keys = list(zip(*held, strict=True)) or [(), (), (), ()]
             values = list(zip(*held.values(), strict=True)) or [(), ()]
-            arrays = [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.int32()), pa.array(keys[2], pa.int64()),
+            arrays = [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.int32()), pa.array(keys[2], pa.int64()), pa.array(keys[3], pa.int64()),
                       pa.array(values[0], pa.int64()), pa.array(np.array(values[1], dtype=np.uint64).view(np.int64))]
             held.clear()
-            return pa.RecordBatch.from_arrays(arrays, ["host", "kind", "token", "pages", "signature"])
+            return pa.RecordBatch.from_arrays(arrays, ["host", "kind", "place", "token", "pages", "marks"])
 
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                blocks, frame = page_blocks(page or "")
-                own = _hash(page or "")
-                tokens: dict[tuple[int, int], int] = {(0, own): 1, (1, 0): 1}
-                for kind, values in ((2, frame), (3, (b for b, _ in blocks))):
-                    for value in values:
-                        key = (kind, _hash(value))
-                        tokens[key] = tokens.get(key, 0) + 1
-                for (kind, token), times in tokens.items():
-                    mark = xxhash.xxh64_intdigest(f"{own} {times}")
-                    seen = held.get((host, kind, token))
-                    if seen is None:
-                        held[host, kind, token] = [1, mark]
-                    else:
-                        seen[0] += 1
-                        seen[1] ^= mark
+                blocks, frame, places = page_blocks(page or "")
+                if not frame:
+                    continue
+                own = _hash(page)
+                tokens = {(0, 0, own), *((1, _hash(path), 0) for path in {"", *frame})}
+                for (text, _), place in zip(blocks, places, strict=True):
+                    tokens |= {(2, _hash(p), _text_at(p, text)) for p in ("", place)}
+                for token in tokens:
+                    seen = held.setdefault((host, *token), [0, 0])
+                    seen[0] += 1
+                    seen[1] |= 1 << (own & 63)
             if len(held) > _HELD_TOKENS:
                 yield batch_of()
         yield batch_of()
 
-    tokens = pages.mapInArrow(count, "host string, kind int, token long, pages long, signature long") \
-        .groupBy("host", "kind", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("signature").alias("signature"))
-    some = tokens.filter(f"kind = 0 or pages >= {least_pages}")
+    tokens = pages.mapInArrow(count, "host string, kind int, place long, token long, pages long, marks long") \
+        .groupBy("host", "kind", "place", "token").agg(F.sum("pages").alias("pages"), F.bit_or("marks").alias("marks"))
+    # Every page sets one of 64 marks, so a text of a few pages with many copies has few of them.
+    some = tokens.filter(f"kind = 0 or (pages >= {least_pages} and bit_count(marks) * 3 >= {2 * min(least_pages, 30)})")
     hosts = some.groupBy("host").agg(
         F.count(F.when(F.col("kind") == 0, 1)).alias("different"),
-        F.max(F.when(F.col("kind") == 1, F.struct("pages", "signature"))).alias("root"),
+        F.max(F.when(F.col("kind") == 1, F.col("pages"))).alias("all"),
         F.max(F.when(F.col("kind") == 0, F.col("pages"))).alias("copies")) \
-        .filter((F.col("different") >= least_pages) & (F.col("copies") * 2 <= F.col("root.pages")))
-    return some.filter("kind > 1").join(hosts, "host") \
-        .filter((F.col("pages") == F.col("root.pages")) & (F.col("signature") == F.col("root.signature"))) \
-        .groupBy("host").agg(F.collect_list(F.when(F.col("kind") == 3, F.col("token"))).alias("fixed"),
-                             F.count(F.when(F.col("kind") == 2, 1)).alias("frame")) \
-        .filter((F.size("fixed") > 0) & (F.col("frame") > 0)).select("host", "fixed")
+        .filter((F.col("different") >= least_pages) & (F.col("copies") * 2 <= F.col("all"))).select("host")
+    classes = some.filter("kind = 1").select("host", "place", F.col("pages").alias("of"))
+    return some.filter("kind = 2").join(classes, ["host", "place"]).filter(F.col("pages") >= NEARLY_ALL * F.col("of")) \
+        .join(hosts, "host").groupBy("host").agg(F.collect_list("token").alias("fixed"))
 
 
 def main_text(df: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
@@ -194,8 +196,9 @@ def main_text(df: DataFrame, url_col: str = "url", html_col: str = "html", out:
         for batch in batches:
             texts = []
             for page, fixed in zip(batch.column("html"), batch.column("fixed"), strict=True):
-                blocks, template = page_blocks(page.as_py() or "")[0], set(fixed.as_py() or ())
-                texts.append("\n".join(b for b, inside in blocks if inside and not (template and _hash(b) in template)))
+                (blocks, _, places), template = page_blocks(page.as_py() or ""), set(fixed.as_py() or ())
+                texts.append("\n".join(b for (b, inside), place in zip(blocks, places, strict=True) if inside and not (
+                    template and (_text_at("", b) in template or _text_at(place, b) in template))))
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], ["rest", "text"])
 
     kind = joined.schema["rest"].dataType.simpleString()

@@ -240,10 +240,22 @@ def test_page_text_leaves_out_template_and_surroundings(spark):
             "<aside>side</aside><footer>&copy; x</footer></body></html>")
     rows = [(i, f"http://h.example.com/{i}", page.format(i)) for i in range(12)] + [
         (90, "http://one.example.com/", page.format(90)), (91, None, None), (92, "x", ""), (93, "http://h.example.com/", "<p>cut <b")]
-    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows[:12] + rows[12:15], "page_id long, url string, html string")).collect()}
+    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Title 3\nOne 3 & two three"  # a text that all pages of the host share is template
     assert found[90] == "Title 90\nOne 90 & two three\nFollow us today"
-    assert found[91] == found[92] == ""
+    assert found[91] == found[92] == "" and found[93] == "cut"
+
+
+def test_each_kind_of_page_has_its_own_template(spark):
+    plain = "<html><body><article><p>Story {0}</p><p>Write to us</p></article></body></html>"
+    review = "<html><body><article><p>Story {0}</p><section><p>Our verdict</p><p>Good {0}</p></section><p>Write to us</p></article></body></html>"
+    copied = "<html><body><article><blockquote>Said once</blockquote></article></body></html>"
+    pages = [plain.format(i) for i in range(60)] + [review.format(i) for i in range(60, 80)] + ["<html><body><p>Gone</p></body></html>"]
+    rows = [(i, "http://h.example.com/", page) for i, page in enumerate(pages)]
+    rows += [(i, "http://c.example.com/", plain.format(i)) for i in range(100, 200)] + [(i, "http://c.example.com/", copied) for i in range(200, 211)]
+    found = {r.page_id: r.text for r in templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (found[5], found[70], found[80]) == ("Story 5", "Story 70\nGood 70", "Gone")
+    assert (found[150], found[205]) == ("Story 150", "Said once")  # copies of one page are no template
 
 
 def test_marks_on_page_containers_keep_the_article():
