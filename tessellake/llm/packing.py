@@ -15,7 +15,7 @@ The plan's size depends on the sequence length, not on the corpus.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +37,14 @@ _RANK_BITS = 44
 
 
 def token_pieces(df: DataFrame, id_col: str, text_col: str, capacity: int = CAPACITY, end_id: int = END_ID,
-                 path: str | None = None, keep_ids: bool = False) -> DataFrame:
+                 path: str | None = None, keep_ids: bool = False, make_encoder: Callable | None = None) -> DataFrame:
     """Encode every text, end it with ``end_id``, and cut it into pieces of at most ``capacity`` ids.
 
-    Columns: the id, ``start`` in the document, ``length``, ``ids_crc32``,
+    ``make_encoder`` gives tasks another encoder than that of the byte-level vocabulary at ``path``.  Columns: the id, ``start`` in the document, ``length``, ``ids_crc32``,
     ``doc_tokens`` and, if wanted, ``ids``.  An empty or null text is one
     piece that holds the end id alone.
     """
-    make_encoder = encoder_on_workers(df.sparkSession, path)
+    make_encoder = make_encoder or encoder_on_workers(df.sparkSession, path)
     source = df.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +210,8 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> dict[str
     return dict(zip(("length", "rank", "count", "sequence", "offset"), columns, strict=True))
 
 
-def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, bucket_rows: int = 200_000) -> DataFrame:
+def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, bucket_rows: int = 200_000,
+                     plan: Callable[[dict[int, int], int], dict[str, np.ndarray]] = plan_sequences) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length`` from 1 to ``capacity``.
 
     ``order`` names columns that tell pieces of one length apart.  Pieces that
@@ -221,7 +222,7 @@ def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = CAPACI
     spark = pieces.sparkSession
     ship_package(spark)
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
-    runs = spark.sparkContext.broadcast(plan_sequences(counts, capacity))
+    runs = spark.sparkContext.broadcast(plan(counts, capacity))
     buckets = max(1, sum(counts.values()) // bucket_rows)
     dealt = pieces.withColumn("piece bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     before = dealt.groupBy("length", "piece bucket").count().select("length", "piece bucket", F.coalesce(F.sum("count").over(
@@ -233,13 +234,13 @@ def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = CAPACI
     names = [*pieces.columns, "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = runs.value
-        starts = plan["length"] << _RANK_BITS | plan["rank"]
+        table = runs.value
+        starts = table["length"] << _RANK_BITS | table["rank"]
         for batch in batches:
             rank = batch.column("piece rank").to_numpy(zero_copy_only=False)
             at = np.searchsorted(starts, batch.column("length").to_numpy(zero_copy_only=False) << _RANK_BITS | rank, side="right") - 1
-            sequence = plan["sequence"][at] + rank - plan["rank"][at] if len(at) else at
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(plan["offset"][at] if len(at) else at)],
+            sequence = table["sequence"][at] + rank - table["rank"][at] if len(at) else at
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(table["offset"][at] if len(at) else at)],
                                              names)
 
     return ranked.mapInArrow(run, pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema)
