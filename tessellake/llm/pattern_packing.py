@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tessellake.llm.bpe import spread
 from tessellake.llm.packing import END_ID, assign_sequences, token_pieces
-from tessellake.llm.texts import BYTE_VALUES, find_words
+from tessellake.llm.texts import FOLDED_VALUES, IS_SPACE, span_hashes
 from tessellake.session import ship_package
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
@@ -32,11 +33,29 @@ CAPACITY = 4096
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Steps that patterns measure lengths in, and the most documents in one.
 STEPS, FEW = 64, 4
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+#: ASCII characters that no rule of the tokenizer joins with a letter after them; an apostrophe does in "it's".
+_IS_APART = np.array([32 < b < 128 and b != 39 and not chr(b).isalpha() for b in range(256)])
 _STATE: dict = {}
 
 
+def split_words(data: np.ndarray, offsets: np.ndarray, at_white_space: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Byte spans that the tokenizer encodes one by one: words, and the punctuation or digits beside them.
+
+    ``at_white_space`` cuts nowhere else.
+    """
+    kept = ~IS_SPACE[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    edge[1:-1] |= ~(kept[:-1] & kept[1:])
+    if not at_white_space:
+        letter, apart = _IS_LETTER[data], _IS_APART[data]
+        edge[1:-1] |= letter[:-1] & (apart[1:] | (data[1:] == 39)) | apart[:-1] & letter[1:]
+    return np.flatnonzero(kept & edge[:-1]), np.flatnonzero(kept & edge[1:]) + 1
+
+
 class WordEncoder:
-    """Token ids of whole texts with a tokenizer that drops white space, so that every word is encoded on its own, and once.
+    """Token ids of whole texts with a tokenizer that drops white space and case, so that every word is encoded on its own, and once.
 
     Words seen before are kept, up to ``WORDS`` of them.
     """
@@ -48,26 +67,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.seen: dict[int, list[int]] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin (one more entry at the end)."""
-        words = find_words(data, offsets, BYTE_VALUES)
-        if not len(words.hashes):
+        raw = data.tobytes()
+        starts, ends = split_words(data, offsets, any(token in raw for token in self.special))
+        if not len(starts):
             return np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
-        hashes, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
+        hashes, first, back = np.unique(span_hashes(FOLDED_VALUES[data], starts, ends), return_index=True, return_inverse=True)
         if len(self.seen) > self.WORDS:
             self.seen.clear()
-        keys, raw = hashes.tolist(), data.tobytes()
+        keys = hashes.tolist()
         new = [i for i, h in enumerate(keys) if h not in self.seen]
-        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-        encoded = self.tokenizer.encode_batch([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
+        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
         self.seen.update(zip((keys[i] for i in new), (e.ids for e in encoded), strict=True))
         parts = [self.seen[h] for h in keys]
-        counts = np.array([len(p) for p in parts])
-        flat = np.array([i for p in parts for i in p], dtype=np.int64)
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        flat = np.fromiter(chain.from_iterable(parts), np.int64, int(counts.sum()))
         total = np.concatenate([[0], np.cumsum(counts[back])])
-        return flat[spread((np.cumsum(counts) - counts)[back], counts[back])], total[words.bounds]
+        return flat[spread((np.cumsum(counts) - counts)[back], counts[back])], total[np.searchsorted(starts, offsets)]
 
 
 def word_encoder_on_workers(spark: SparkSession, path: str | None = None) -> Callable[[], WordEncoder]:
