@@ -32,3 +32,24 @@ def previous_in_sequence(df: DataFrame, key: str, order: list[str], carry: list[
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("_pos") == 1, F.col("_prev_slice")[c])
                              .otherwise(F.col(f"{prefix}{c}")))
     return out.drop("_bkt", "_pos", "_prev_slice")
+
+
+def fill_from_neighbours(df: DataFrame, key: str, order: str, value: str, bucket: Column, out: str = "filled") -> DataFrame:
+    """Fill gaps in ``value`` along each ``key`` with the last known value, and before the first with that.
+
+    Adds ``out``, a struct of the known row's ``order`` and ``value``; NULL if
+    the key has no value at all.  ``order`` is unique within a key.  Each sequence is cut into ``bucket`` slices
+    (non-decreasing along ``order``), so that a long one is spread over many
+    tasks; a slice takes what it lacks from one small row per slice.
+    """
+    known = F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value)))
+    tagged = df.withColumn("_bkt", bucket).withColumn("_known", known)
+    slices = tagged.groupBy(key, "_bkt").agg(F.min("_known").alias("_first"), F.max("_known").alias("_last"))
+    whole = Window.partitionBy(key)
+    slices = slices.select(
+        key, "_bkt", F.min("_first").over(whole).alias("_first"),
+        F.max("_last").over(whole.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inside = F.last("_known", ignorenulls=True).over(
+        Window.partitionBy(key, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return tagged.withColumn("_inside", inside).join(slices, [key, "_bkt"]) \
+        .withColumn(out, F.coalesce("_inside", "_before", "_first")).drop("_bkt", "_known", "_inside", "_before", "_first")

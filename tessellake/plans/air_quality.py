@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessellake.functions.parsing import hour_start, parse_decimal_comma, parse_timestamp, percent
 from tessellake.operators.records import top_k
+from tessellake.operators.sequences import fill_from_neighbours
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
 
@@ -256,6 +257,16 @@ def weather_clean_interpolated(spark: SparkSession, root: str) -> DataFrame:
     return weather_clean_df(spark, root)
 
 
+def weather_condition_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Each town's weather condition over time, gaps filled with the last known one, at the start with the first known one."""
+    said = F.when(~F.col("weather_condition").rlike(r"(?U)^\s*$"), F.col("weather_condition"))
+    times = read_table(spark, root, "weather", ["city", "timestamp", "weather_condition"]).select(
+        "city", parse_timestamp("timestamp", ["yyyy-MM-dd HH:mm:ss"]).alias("ts"), said.alias("condition")).filter("ts is not null")
+    observed = times.groupBy("city", "ts").agg(F.mode("condition", deterministic=True).alias("observed"))
+    filled = fill_from_neighbours(observed, "city", "ts", "observed", F.date_trunc("month", F.col("ts")))
+    return filled.select("city", "ts", "observed", F.col("filled.observed").alias("condition"), F.col("filled.ts").alias("source_ts"))
+
+
 def town_hourly_pollution(spark: SparkSession, root: str) -> DataFrame:
     h = hourly_readings(spark, root).filter(F.col("city").isNotNull())
     hour_ts = F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellake.sources.tables import read_table
@@ -11,14 +11,23 @@ PAYLOAD = """event struct<type:string>, device struct<os:string, screen:struct<w
     items array<struct<sku:string, price:double>>, labels map<string,string>"""
 
 
+def is_json(text: str) -> Column:
+    """Whether all of the text is one JSON value; keys may repeat.
+
+    Such a text makes an array of one, and of two with another value behind it.
+    Text after the value breaks the arrays or changes their lengths.
+    """
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)) & \
+        (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2))
+
+
 def events_json_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Typed columns of every event; a payload that is missing or cut short is not ``valid`` and gives NULLs.
+    """Typed columns of every event; a payload that is missing, cut short or followed by other text is not ``valid`` and gives NULLs.
 
     Labels are read as a map, which keeps the order in which they were written.
     """
-    valid = F.try_parse_json("payload").isNotNull()
     events = read_table(spark, root, "event_payloads", ["event_id", "payload"]).select(
-        "event_id", valid.alias("valid"), F.when(valid, F.from_json("payload", PAYLOAD)).alias("p"))
+        "event_id", is_json("payload").alias("valid"), F.when(is_json("payload"), F.from_json("payload", PAYLOAD)).alias("p"))
     first = F.get("p.items", F.lit(0))
     return events.select(
         "event_id", "valid", F.col("p.event.type").alias("event_type"), F.col("p.device.os").alias("os"),

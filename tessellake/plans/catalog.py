@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellake.functions.parsing import instant, parse_price, price_currency
+from tessellake.operators.arrays import lookup_many
 from tessellake.operators.records import top_k
 from tessellake.operators.sequences import previous_in_sequence
 from tessellake.plans.lake import newest_first
@@ -57,6 +58,12 @@ def current_products(spark: SparkSession, root: str, fields: list[str] = CURRENT
     return build_current_products(snapshots(spark, root), fields)
 
 
+def wished_products(spark: SparkSession, root: str, lists: DataFrame) -> DataFrame:
+    """The current products of every customer's wish list (``customer_id``, ``product_ids``), in the list's order, and unknown ids."""
+    products = current_products(spark, root, ["name", "price", "available"]).select("id", "name", "price", "available")
+    return lookup_many(lists, "customer_id", "product_ids", products, "id", "products", "unknown_ids")
+
+
 def product_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Write the current product table to a new version and return it once committed.
 

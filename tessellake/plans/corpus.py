@@ -10,6 +10,7 @@ gathered on the driver except results bounded by parameters (a vocabulary of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessellake.functions.stemming import porter_stem
 from tessellake.functions.text import clean_text, tokens
 from tessellake.operators.records import top_k
+from tessellake.session import ship_package
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
 
@@ -52,6 +55,29 @@ def document_clean_tokens(spark: SparkSession, root: str) -> DataFrame:
     return document_tokens(spark, root)
 
 
+def document_stems(spark: SparkSession, root: str) -> DataFrame:
+    """The stem of every token, in order, with the number of distinct words and stems per document.
+
+    The words of a batch are looked up together, each distinct one once, so no
+    token is shuffled.
+    """
+    ship_package(spark)
+
+    def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stem = lru_cache(1_000_000)(porter_stem)
+        for batch in batches:
+            lists = batch.column("stems")
+            words = lists.flatten().dictionary_encode()
+            found = pa.array([stem(w) for w in words.dictionary.to_pylist()], pa.string()).take(words.indices)
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, found), batch.column("words")],
+                                             ["doc_id", "stems", "words"])
+
+    words = document_tokens(spark, root).select("doc_id", F.col("tokens").alias("stems"), F.size(F.array_distinct("tokens")).alias("words"))
+    return words.mapInArrow(stems, "doc_id long, stems array<string>, words int") \
+        .withColumn("distinct_stems", F.size(F.array_distinct("stems")))
+
+
 def term_counts(tok: DataFrame) -> DataFrame:
     """(doc_id, term, count) for every distinct term of every document."""
     return tok.select("doc_id", F.explode("tokens").alias("term")).groupBy("doc_id", "term") \

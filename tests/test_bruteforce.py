@@ -91,7 +91,7 @@ def test_silhouette_matches_brute_force(spark, sf0001):
 
 def test_dense_keys_are_gap_free(spark):
     df = spark.createDataFrame([(i * 7 % 1000,) for i in range(1000)], "k long").distinct()
-    keys = sorted((r.k, r.sk) for r in dense_keys(df, "k", "sk", buckets=5).collect())
+    keys = sorted((r.k, r.sk) for r in dense_keys(df, "k", "sk").collect())
     assert [sk for _, sk in keys] == list(range(1, len(keys) + 1))
 
 
