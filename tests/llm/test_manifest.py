@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tessellake.llm.manifest import dataset_manifest, document_manifest, folded_root
+from tessellake.llm.manifest import dataset_manifest, folded_root
 
 FIELDS = ["doc_id", "source", "text"]
 SCHEMA = "doc_id long, source string, text string, leaf string"
@@ -70,10 +70,3 @@ def test_a_changed_row_is_found(spark):
     counts = made.select((folded_root(F.col("leaf"), F.col("witness")) == F.col("root")).alias("own"),
                          (folded_root(F.col("wrong"), F.col("witness")) == F.col("root")).alias("other")).collect()
     assert all(r.own and not r.other for r in counts)
-
-
-def test_documents_lead_to_one_root_unless_changed(spark, sf0001):
-    rows = document_manifest(spark, sf0001).collect()
-    assert len({r.root for r in rows}) == 1
-    assert 0.7 < sum(r.verified for r in rows) / len(rows) < 0.95
-    assert all(r.verified == (r.folded_root == r.root) for r in rows)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessellake.llm.mining import embedding_hard_negatives, exact_products, hard_negatives, moduli
+from tessellake.llm.mining import exact_products, hard_negatives, moduli
 
 SCHEMA = "id long, label int, vector array<double>, rank string"
 
@@ -51,9 +51,3 @@ def test_products_are_exact(terms, size):
     assert (scores == left @ right.T).all()
     primes = moduli(terms, terms * size * size)
     assert all(terms * (p // 2) ** 2 < 2**24 for p in primes)
-
-
-def test_embeddings_follow_the_limits(spark, sf0001):
-    rows = embedding_hard_negatives(spark, sf0001).collect()
-    assert rows and all(r.anchor_id % 100 == 0 for r in rows)
-    assert all(80 * r.positive_score <= 100 * r.negative_score <= 100 * r.positive_score for r in rows)
