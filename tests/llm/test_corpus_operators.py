@@ -166,7 +166,7 @@ def test_scores_are_probabilities_and_counts_are_exact(docs, texts):
 
 
 def test_every_training_text_counts_in_the_score(spark, docs, monkeypatch):
-    network = scoring.fit_network(docs)
+    network = scoring.fit_network(spark, *scoring.deal_texts(docs))
     monkeypatch.setattr(scoring, "fit_network", lambda *args, **kwargs: network)
     asked = spark.createDataFrame([(1, "quillomar vexes quillomar")], "doc_id long, text string")
     more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "quillomar vexes")], "doc_id long, text string"))
@@ -176,8 +176,41 @@ def test_every_training_text_counts_in_the_score(spark, docs, monkeypatch):
 
 def test_copies_are_picked_for_training_by_their_share(spark):
     rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) as text")
-    picked = [r.text for r in scoring.pick_texts(rows, wanted=600).collect()]
-    assert 500 < len(picked) < 700 and 0.25 < picked.count("the same text") / len(picked) < 0.42
+    dealt, parts = scoring.deal_texts(rows, part_texts=50)
+    picked = dealt.collect()
+    seen = [r.text for r in picked if r.part >= 0]
+    assert parts == 4 and {r.part for r in picked} == {-1, 0, 1, 2, 3}
+    assert 130 < len(seen) < 250 and 0.2 < seen.count("the same text") / len(seen) < 0.47
+
+
+def test_next_words_and_the_end_add_up_to_one(spark, docs):
+    model, subwords = scoring.fit_network(spark, *scoring.deal_texts(docs, part_texts=10))
+    context = np.random.default_rng(1).integers(1, subwords.openings - len(subwords.unused), (1, 9))
+    chances = np.zeros(subwords.size)
+    for i in range(subwords.size):
+        chosen, opening = model.score(context, np.full((1, 9), i), 8)
+        chances[i] = np.exp(chosen[0, 0])
+    assert math.isclose(chances.sum(), 1, abs_tol=1e-4)
+    assert math.isclose(chances[:subwords.openings].sum(), np.exp(opening[0, 0]), rel_tol=1e-3)
+
+
+def test_a_words_chance_includes_its_end(spark, docs):
+    model, subwords = scoring.fit_network(spark, *scoring.deal_texts(docs))
+    encoder = bpe.Encoder(bpe.read_vocabulary(bpe.vocabulary_path()))
+    data = np.frombuffer(b"kalo  MI redne", dtype=np.uint8)
+    words, ends = scoring.word_scores(model, subwords, encoder, data, np.array([0, 9, 9, 14]))
+    ids, bounds = subwords.spell(*encoder.encode(*scoring.normalized(data, np.array([0, 9, 9, 14]))))
+    chosen, opening = scoring.subword_scores(model, ids, bounds)
+    assert len(words) == 3 and len(ends) == 3
+    # Inside a text the chance to end a word and that to begin the next cancel out; only the text's own opening is left.
+    for i, own in enumerate((words[:2], words[:0], words[2:])):
+        assert math.isclose(own.sum() + ends[i], chosen[bounds[i]:bounds[i + 1]].sum() - opening[bounds[i]], rel_tol=1e-6)
+
+
+def test_scores_of_empty_tables(docs):
+    assert scoring.score_texts(docs.limit(0), docs).count() == 0
+    found = scoring.score_texts(docs.limit(3), docs.limit(0)).collect()
+    assert len(found) == 3 and all((r.n_known, r.train_tokens, r.base_score) == (0, 0, 0) and r.score < 0 for r in found)
 
 
 def test_pieces_cover_documents_and_fill_sequences(docs, texts, tokenizer):
