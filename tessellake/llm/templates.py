@@ -1,10 +1,10 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
-A page is a tree of frame elements with text blocks in them.  All pages of a host
-that have a frame element at the same place form a class, and classes nest as
-the elements do; the outermost holds every page with markup.  A text that stands
-on nearly all pages of a class is written by the template, be it of the whole
-host or of one kind of page.  What else a frame leaves open are slots.  A slot is
+A page is a tree of frame elements with text blocks in them; both are its tokens.
+Tokens that occur equally often on every page of a host share an occurrence
+vector and form an equivalence class.  A class nests in that of the frame
+element around its texts, and belongs to the template if it occurs on nearly all pages of that
+class, be they the whole host or one kind of page.  What else a frame leaves open are slots.  A slot is
 part of the article unless it lies in a menu, advert or the like; a fixed text is
 template wherever it stands.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellake.session import ship_package
+from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
 
 #: Different pages that a host needs before texts they share count as template.
@@ -31,10 +33,13 @@ LEAST_PAGES = 10
 #: Share of the pages of a class that a fixed text stands on; single pages may deviate.
 NEARLY_ALL = 0.9
 _HELD_TOKENS = 300_000
+#: An occurrence vector is known by the sum of a hash for each page, modulo this.
+_VECTORS = 1 << 32
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+    # A quote only begins a value right after the equals sign; elsewhere it is a character like others.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _CLASSES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that hold no article text.
 _OUTSIDE = frozenset("head title nav footer aside form button select textarea menu dialog header".split())
@@ -55,6 +60,13 @@ _FRAME = frozenset("html head body main article section div nav header footer as
 #: Elements that stand within a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
+#: Elements whose end tag may be left out: the tags that end them, and the elements beyond which they don't reach.
+_ENDED_BY = {
+    "p": (frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+                    "pre section table ul".split()), frozenset("button td th caption object".split())),
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])), "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])), "td": (frozenset("td th tr tbody tfoot".split()), frozenset(["table"])),
+    "th": (frozenset("td th tr tbody tfoot".split()), frozenset(["table"])), "tr": (frozenset("tr tbody tfoot".split()), frozenset(["table"]))}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -102,6 +114,18 @@ def page_blocks(page: str) -> tuple[list[tuple[str, bool]], list[str], list[str]
                 del opened[depth:]
             continue
         close()
+        ended = len(opened)
+        for i in range(len(opened) - 1, -1, -1):
+            by, beyond = _ENDED_BY.get(opened[i][0], ((), ()))
+            if name in by:
+                if any(o[0] in beyond for o in opened[i + 1:]):
+                    break
+                ended = i
+            elif opened[i][0] in _FRAME:
+                break
+        outside -= sum(o[1] for o in opened[ended:])
+        path = opened[ended][2] if ended < len(opened) else path
+        del opened[ended:]
         if name in _VOID or m[4].endswith("/"):
             continue
         out = _outside(name, m[4], path)
@@ -143,11 +167,11 @@ def fixed_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
 
         def batch_of() -> pa.RecordBatch:
             keys = list(zip(*held, strict=True)) or [(), (), (), ()]
-            values = list(zip(*held.values(), strict=True)) or [(), ()]
+            values = list(zip(*held.values(), strict=True)) or [(), (), ()]
             arrays = [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.int32()), pa.array(keys[2], pa.int64()), pa.array(keys[3], pa.int64()),
-                      pa.array(values[0], pa.int64()), pa.array(np.array(values[1], dtype=np.uint64).view(np.int64))]
+                      pa.array(values[0], pa.int64()), pa.array(np.array(values[1], dtype=np.uint64).view(np.int64)), pa.array(values[2], pa.int64())]
             held.clear()
-            return pa.RecordBatch.from_arrays(arrays, ["host", "kind", "place", "token", "pages", "marks"])
+            return pa.RecordBatch.from_arrays(arrays, ["host", "kind", "place", "token", "pages", "marks", "vector"])
 
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
@@ -155,19 +179,20 @@ def fixed_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
                 if not frame:
                     continue
                 own = _hash(page)
-                tokens = {(0, 0, own), *((1, _hash(path), 0) for path in {"", *frame})}
-                for (text, _), place in zip(blocks, places, strict=True):
-                    tokens |= {(2, _hash(p), _text_at(p, text)) for p in ("", place)}
-                for token in tokens:
-                    seen = held.setdefault((host, *token), [0, 0])
+                tokens = Counter([(0, 0, own), *((1, _hash(path), 0) for path in ("", *frame))])
+                tokens.update((2, _hash(p), _text_at(p, text)) for (text, _), place in zip(blocks, places, strict=True) for p in {"", place})
+                for token, times in tokens.items():
+                    seen = held.setdefault((host, *token), [0, 0, 0])
                     seen[0] += 1
                     seen[1] |= 1 << (own & 63)
+                    seen[2] = (seen[2] + hash((own, times))) % _VECTORS
             if len(held) > _HELD_TOKENS:
                 yield batch_of()
         yield batch_of()
 
-    tokens = pages.mapInArrow(count, "host string, kind int, place long, token long, pages long, marks long") \
-        .groupBy("host", "kind", "place", "token").agg(F.sum("pages").alias("pages"), F.bit_or("marks").alias("marks"))
+    tokens = pages.mapInArrow(count, "host string, kind int, place long, token long, pages long, marks long, vector long") \
+        .groupBy("host", "kind", "place", "token").agg(F.sum("pages").alias("pages"), F.bit_or("marks").alias("marks"),
+                                                       F.pmod(F.sum("vector"), F.lit(_VECTORS)).alias("vector"))
     # Every page sets one of 64 marks, so a text of a few pages with many copies has few of them.
     some = tokens.filter(f"kind = 0 or (pages >= {least_pages} and bit_count(marks) * 3 >= {2 * min(least_pages, 30)})")
     hosts = some.groupBy("host").agg(
@@ -175,8 +200,11 @@ def fixed_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
         F.max(F.when(F.col("kind") == 1, F.col("pages"))).alias("all"),
         F.max(F.when(F.col("kind") == 0, F.col("pages"))).alias("copies")) \
         .filter((F.col("different") >= least_pages) & (F.col("copies") * 2 <= F.col("all"))).select("host")
-    classes = some.filter("kind = 1").select("host", "place", F.col("pages").alias("of"))
-    return some.filter("kind = 2").join(classes, ["host", "place"]).filter(F.col("pages") >= NEARLY_ALL * F.col("of")) \
+    classes = some.filter("kind > 0").groupBy("host", "vector", "pages").agg(
+        F.collect_list(F.when(F.col("kind") == 1, F.col("place"))).alias("frames"),
+        F.collect_list(F.when(F.col("kind") == 2, F.struct("place", "token"))).alias("texts"))
+    around = classes.select("host", F.explode("frames").alias("place"), F.col("pages").alias("of"))
+    return classes.select("host", "pages", F.inline("texts")).join(around, ["host", "place"]).filter(F.col("pages") >= NEARLY_ALL * F.col("of")) \
         .join(hosts, "host").groupBy("host").agg(F.collect_list("token").alias("fixed"))
 
 
@@ -185,12 +213,15 @@ def main_text(df: DataFrame, url_col: str = "url", html_col: str = "html", out:
 
     Blocks are joined by line feeds in page order, white space in a block is one
     space, and character references are decoded.  A page without an article, an
-    empty or a null page gives an empty text.  Every row gives one row.
+    empty or a null page gives an empty text.  Every row gives one row; an
+    empty table gives none.  Pages may have any length.  A column that is called ``out`` is replaced.
     """
     ship_package(df.sparkSession)
-    rest = [c for c in df.columns if c != html_col]
+    rest = [c for c in df.columns if c not in (html_col, out)]
     pages = df.select(F.struct(*rest).alias("rest"), host_of(F.col(url_col)).alias("host"), F.col(html_col).cast("string").alias("html"))
-    joined = pages.join(fixed_texts(pages.select("host", "html")), "host", "left").select("rest", "html", "fixed")
+    # Once stored, the small table's size is known, so Spark can send it to the pages and need not shuffle them.
+    fixed = Lake(df.sparkSession).publish_and_read(fixed_texts(pages.select("host", "html")), "corpus/page_templates")
+    joined = pages.join(fixed, "host", "left").select("rest", "html", "fixed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

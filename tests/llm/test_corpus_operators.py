@@ -298,6 +298,27 @@ def test_marks_on_page_containers_keep_the_article():
     assert [text for text, inside in templates.page_blocks(page)[0] if inside] == ["Story"]
 
 
+@pytest.mark.parametrize(("page", "article"), [
+    ('<p class="ad">buy<p>Story<p>More', ["Story", "More"]),
+    ('<ul><li class="ad">buy<li>One<li>Two</ul><p>End', ["One", "Two", "End"]),
+    ('<div class="ad"><p>buy<p>now</div><p>Story', ["Story"]),
+    ('<table><tr><td class="ad">buy<td>cell<tr><td>next</table>', ["cell", "next"]),
+    ('<ul><li class="menu">x<ul><li>y</ul>z<li>Story</ul>', ["Story"]),
+    ("<b title=don't>Bold</b> it's <a href='x>y'>here</a> <i title=\"a>b\">x</i>", ["Bold it's here x"]),
+    ("<p title='cut>Story", ["Story"]),
+    ("a < b and c > d <em", ["a < b and c > d"])])
+def test_omitted_end_tags_and_quotes(page, article):
+    assert [text for text, inside in templates.page_blocks(page)[0] if inside] == article
+
+
+def test_only_the_template_tells_article_and_frame_apart(spark):
+    page = "<html><body><section><p>Read {0}</p></section><section><p>Best of the web</p><p>Since 1999</p></section></body></html>"
+    rows = [(i, "http://t.example.com/", page.format(i), "old") for i in range(30)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert {r.page_id: r.text for r in templates.main_text(df).collect()} == {i: f"Read {i}" for i in range(30)}
+    assert templates.main_text(df.limit(0)).count() == 0
+
+
 def test_pipeline_stages_keep_columns(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, 0), (None, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
