@@ -252,8 +252,9 @@ def license_scan(df: DataFrame, path_col: str, text_col: str = "text", notices:
     licence file speaks for the file; null for its own notice).  The nearest
     directory wins; within one, the better match, then the name.  Files without
     a path inherit nothing, and null or empty text names no licence.  Every row
-    gives one row.
+    gives one row; an empty table gives none.  Columns that have one of these names already are replaced.
     """
+    df = df.drop("own_license", "cosine", "is_license_file", "license", "licensed_by")
     scanned = Lake(df.sparkSession).publish_and_read(scan_notices(df, text_col, notices, least), "corpus/license_notices")
     directories = scanned.filter("is_license_file").groupBy(_parent(F.col(path_col)).alias("licensed_by")) \
         .agg(F.max_by("own_license", F.struct("cosine", "own_license")).alias("directory_license")).filter("licensed_by is not null")

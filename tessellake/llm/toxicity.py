@@ -145,8 +145,9 @@ def score_texts(data: np.ndarray, offsets: np.ndarray, model: tuple[np.ndarray,
 
 def score_toxicity(df: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_col: str = "text",
                    out: str = "score") -> DataFrame:
-    """The table with a toxicity score between 0 and 1 as a new last column; null text counts as empty."""
+    """The table with a toxicity score between 0 and 1 as its last column, in place of one with that name; null text counts as empty."""
     spark = df.sparkSession
+    df = df.drop(out)
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
     at = df.columns.index(text_col)

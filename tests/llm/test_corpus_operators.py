@@ -252,6 +252,15 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
                      "a/b/d/e/f.py": ("GPL-3.0-only", "a/b/d"), "g.py": (None, None), "a/own.py": ("MIT", None), None: (None, None)}
 
 
+def test_columns_with_result_names_are_replaced(spark, docs):
+    files = spark.createDataFrame([("a/LICENSE", licenses.NOTICES["MIT"] + ".", "old", 7.0)], "path string, text string, license string, cosine double")
+    found = licenses.license_scan(files, "path")
+    assert len(set(found.columns)) == len(found.columns) and found.first().license == "MIT"
+    assert licenses.license_scan(files.limit(0), "path").count() == 0
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")))
+    assert scored.columns == ["doc_id", "text", "key", "score"] and all(0 <= r.score <= 1 for r in scored.collect())
+
+
 def test_full_licence_texts_and_headers_are_recognised(spark):
     # holders and code made up for the test
     texts = dict(licenses.full_texts())
