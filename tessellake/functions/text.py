@@ -15,8 +15,7 @@ STOP_WORDS = [
 
 URL = r"(https?://|www\.)\S*"
 MENTION_OR_TAG = r"[@#][\p{L}\p{Nd}_]+"
-NOT_WORD = r"(?U)[^\p{L}\p{Nd}'\s]"
-SPACES = r"(?U)\s+"
+NOT_WORDS = r"[^\p{L}\p{Nd}']+"
 
 
 def clean_text(col: Column) -> Column:
@@ -24,9 +23,7 @@ def clean_text(col: Column) -> Column:
     t = F.lower(col)
     t = F.regexp_replace(t, URL, "")
     t = F.regexp_replace(t, MENTION_OR_TAG, "")
-    t = F.regexp_replace(t, NOT_WORD, " ")
-    t = F.regexp_replace(t, SPACES, " ")
-    return F.trim(t)
+    return F.trim(F.regexp_replace(t, NOT_WORDS, " "))
 
 
 def tokens(clean: Column, stop_words: list[str] = STOP_WORDS) -> Column:

@@ -78,9 +78,18 @@ def document_stems(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("distinct_stems", F.size(F.array_distinct("stems")))
 
 
+def token_rows(tok: DataFrame, *keep: str) -> DataFrame:
+    """One row per token (column ``term``), beside the columns that ``keep`` names.
+
+    For a plain ``explode`` Spark filters by the size of the list first, which
+    would clean and split every text twice.
+    """
+    return tok.select(*keep, F.explode_outer("tokens").alias("term")).filter("term IS NOT NULL")
+
+
 def term_counts(tok: DataFrame) -> DataFrame:
     """(doc_id, term, count) for every distinct term of every document."""
-    return tok.select("doc_id", F.explode("tokens").alias("term")).groupBy("doc_id", "term") \
+    return token_rows(tok, "doc_id").groupBy("doc_id", "term") \
         .agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
@@ -90,7 +99,7 @@ def tf_idf(tok: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     With ``wanted`` (column ``term``), other terms are left out before anything is counted.
     """
     n_docs = tok.count()
-    terms = tok.select("doc_id", "n_tokens", F.explode("tokens").alias("term"))
+    terms = token_rows(tok, "doc_id", "n_tokens")
     if wanted is not None:
         terms = terms.join(wanted, "term", "left_semi")
     counts = terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"),
@@ -163,7 +172,7 @@ def corpus_stats_by_language(spark: SparkSession, root: str, k: int = 10) -> Dat
     stats = tok.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"),
                                     F.avg(F.coalesce(F.char_length("text"), F.lit(0))).alias("mean_chars"),
                                     F.avg("n_tokens").alias("mean_tokens"))
-    words = tok.select("lang", F.explode("tokens").alias("term")).groupBy("lang", "term") \
+    words = token_rows(tok, "lang").groupBy("lang", "term") \
         .agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("lang").orderBy(F.desc("count"), F.asc("term"))
     top = words.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k) \
@@ -193,10 +202,29 @@ def document_text_search(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def same_words(tok: DataFrame) -> DataFrame:
     """(doc_id, first): documents with the same words equally often share the smallest id among them."""
-    keyed = tok.filter("n_tokens > 0").select("doc_id", F.sha2(F.concat_ws(" ", F.array_sort("tokens")), 256).alias("words"))
+    keyed = tok.filter("n_tokens > 0").select("doc_id", F.sha2(F.concat_ws(" ", F.sort_array("tokens")), 256).alias("words"))
     return keyed.join(keyed.groupBy("words").agg(F.min("doc_id").alias("first")), "words").select("doc_id", "first").distinct()
 
 
+def dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_a, doc_b, cosine)`` from both documents' distinct terms and their weights in vectors of unit length."""
+    for batch in batches:
+        pairs, weights, names = [], [], []
+        for s in "ab":
+            terms = batch.column(f"terms_{s}")
+            pairs.append(pc.list_parent_indices(terms).to_numpy())
+            names.append(terms.flatten())
+            weights.append(batch.column(f"ws_{s}").flatten().to_numpy())
+        coded = pa.concat_arrays(names).dictionary_encode()
+        keys = np.concatenate(pairs) * len(coded.dictionary) + coded.indices.to_numpy()
+        order = np.argsort(keys, kind="stable")
+        keys, w = keys[order], np.concatenate(weights)[order]
+        both = np.flatnonzero(keys[1:] == keys[:-1])
+        sums = np.bincount(keys[both] // max(1, len(coded.dictionary)), w[both] * w[both + 1], minlength=len(batch))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_a"), batch.column("doc_b"), pa.array(np.minimum(sums, 1.0))],
+                                         ["doc_a", "doc_b", "cosine"])
+
+
 def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """All document pairs with TF-IDF cosine similarity strictly above ``threshold`` (exact).
 
@@ -208,12 +236,17 @@ def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.
     threshold has that term in both prefixes.  Joining prefixes to prefixes
     thus finds every pair, without meeting common words.
 
-    A candidate's dot product over its common prefix terms, plus the product of
-    the norms after the last of them, bounds its cosine.  Only pairs whose bound
-    exceeds the threshold are computed in full.
+    All other common terms of a candidate lie behind the prefix of one document
+    and behind the last common prefix term of the other.  The product of these
+    norms, plus the dot product over the common prefix terms, bounds its cosine.
+    Only pairs whose bound exceeds the threshold are computed in full, from both
+    documents' lists of weights.
     """
-    tok = document_tokens(spark, root)
+    ship_package(spark)
     lake = Lake(spark)
+    # dealt out by document, so that texts in few large files still keep all cores busy
+    docs = documents(spark, root).select("doc_id", "text").repartition("doc_id")
+    tok = lake.publish_and_read(tokenize_documents(docs).select("doc_id", "tokens", "n_tokens"), "corpus/tokens")
     members = lake.publish_and_read(same_words(tok), "corpus/same_words")
     firsts = members.filter("doc_id = first").select("doc_id")
     square = F.col("tfidf") * F.col("tfidf")
@@ -221,21 +254,25 @@ def similar_document_pairs(spark: SparkSession, root: str, threshold: float = 0.
     to_end = document.orderBy(F.desc("df"), F.desc("term")).rowsBetween(Window.unboundedPreceding, 0)
     masses = tf_idf(tok).join(firsts, "doc_id", "left_semi").select(
         "doc_id", "term", "tfidf", F.sum(square).over(document).alias("total"), F.sum(square).over(to_end).alias("from_here"))
+    share = F.col("from_here") / F.col("total")
+    in_prefix = share > threshold * threshold - 1e-9
     unit = lake.publish_and_read(masses.select(
-        "doc_id", "term", (F.col("tfidf") / F.sqrt("total")).alias("w"),
-        (F.col("from_here") / F.col("total") > threshold * threshold - 1e-9).alias("in_prefix"),
-        F.greatest((F.col("from_here") - square) / F.col("total"), F.lit(0.0)).alias("after")), "corpus/unit_weights")
-
-    def side(rows: DataFrame, s: str) -> DataFrame:
-        return rows.select(F.col("doc_id").alias(f"doc_{s}"), "term", F.col("w").alias(f"w_{s}"), F.col("after").alias(f"after_{s}"))
-
-    prefixes = unit.filter("in_prefix")
-    dot = F.sum(F.col("w_a") * F.col("w_b"))
-    candidates = side(prefixes, "a").join(side(prefixes, "b"), "term").filter("doc_a < doc_b").groupBy("doc_a", "doc_b").agg(
-        dot.alias("known"), F.min(F.sqrt(F.col("after_a") * F.col("after_b"))).alias("rest")) \
-        .filter(F.col("known") + F.col("rest") > threshold - 1e-9).select("doc_a", "doc_b")
-    scored = candidates.join(side(unit, "a"), "doc_a").join(side(unit, "b"), ["doc_b", "term"]) \
-        .groupBy("doc_a", "doc_b").agg(F.least(dot, F.lit(1.0)).alias("cosine")).filter(F.col("cosine") > threshold)
+        "doc_id", "term", (F.col("tfidf") / F.sqrt("total")).alias("w"), in_prefix.alias("in_prefix"),
+        F.greatest((F.col("from_here") - square) / F.col("total"), F.lit(0.0)).alias("after"),
+        F.coalesce(F.max(F.when(~in_prefix, share)).over(document), F.lit(0.0)).alias("behind")), "corpus/unit_weights")
+
+    def side(s: str) -> DataFrame:
+        return unit.filter("in_prefix").select("term", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "w", "after", "behind"))) \
+            .withColumnRenamed(f"doc_id_{s}", f"doc_{s}")
+
+    rest = F.sqrt(F.greatest(F.min("after_a") * F.max("behind_b"), F.min("after_b") * F.max("behind_a")))
+    candidates = side("a").join(side("b"), "term").filter("doc_a < doc_b").groupBy("doc_a", "doc_b") \
+        .agg((F.sum(F.col("w_a") * F.col("w_b")) + rest).alias("bound")).filter(F.col("bound") > threshold - 1e-9)
+    lists = lake.publish_and_read(unit.groupBy("doc_id").agg(F.collect_list("term").alias("terms"), F.collect_list("w").alias("ws")),
+                                  "corpus/weight_lists")
+    a, b = (lists.select(*(F.col(c).alias(f"{c}_{s}") for c in ("terms", "ws")), F.col("doc_id").alias(f"doc_{s}")) for s in "ab")
+    scored = candidates.join(a, "doc_a").join(b, "doc_b").select("doc_a", "doc_b", "terms_a", "ws_a", "terms_b", "ws_b") \
+        .mapInArrow(dot_products, "doc_a long, doc_b long, cosine double").filter(F.col("cosine") > threshold)
     classes = scored.unionByName(firsts.select(F.col("doc_id").alias("doc_a"), F.col("doc_id").alias("doc_b"),
                                                F.lit(1.0).alias("cosine")))
     left, right = (members.select(F.col("first").alias(f"doc_{s}"), F.col("doc_id").alias(s)) for s in "ab")
@@ -369,7 +406,7 @@ def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean polarity of each document's words that the sentiment lexicon knows, and what it says of the document."""
     tok = document_tokens(spark, root)
     lexicon = read_table(spark, root, "sentiment_lexicon", ["term", "polarity"])
-    hits = tok.select("doc_id", F.explode("tokens").alias("term")).join(lexicon, "term").groupBy("doc_id").agg(
+    hits = token_rows(tok, "doc_id").join(lexicon, "term").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("known_tokens"), F.avg("polarity").alias("polarity"))
     polarity = F.coalesce("polarity", F.lit(0.0))
     label = F.when(polarity > 0.1, "POSITIF").when(polarity < -0.1, "NEGATIF").otherwise("NEUTRE")
