@@ -23,10 +23,8 @@ from tessellake.session import ship_package
 from tessellake.sources.tables import read_table
 
 #: Most labelled rows that training reads (an expected number: rows are picked by a hash of their id).
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 16_000
 EPOCHS = 5
-#: Training texts that must share a feature before it can have weight.
-LEAST_TEXTS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.1
 THRESHOLD = 0.7
 #: Lengths in bytes of the word beginnings that count as features.
@@ -53,13 +51,15 @@ def feature_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def train_ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on texts given as arrays of distinct 32-bit features.  Returns the features with weight, their weights, and the bias."""
+    # A text moves a feature by less than one in each epoch, so features of fewer texts can't get past L1.
+    least = int(L1 // epochs) + 1
     shared = np.zeros(1 << 24, dtype=np.uint16)  # texts by the top bits of a feature; a collision only keeps more
     for e in examples:
         at = e >> np.uint32(8)
         shared[at] = np.minimum(shared[at], 60_000) + 1
-    examples = [e[shared[e >> np.uint32(8)] >= LEAST_TEXTS] for e in examples]
-    names, flat = np.unique(np.concatenate([*examples, np.zeros(0, dtype=np.uint32)]), return_inverse=True)
-    parts = np.split(flat, np.cumsum([len(e) for e in examples])[:-1]) if examples else []
+    examples = [e[shared[e >> np.uint32(8)] >= least] for e in examples]
+    names = np.unique(np.concatenate([*examples, np.zeros(0, dtype=np.uint32)]))
+    parts = [np.searchsorted(names, e).astype(np.uint32) for e in examples]
     z, n = np.zeros(len(names)), np.zeros(len(names))
     z0 = n0 = 0.0
 
@@ -85,7 +85,8 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
                  label_col: str = "toxic", training_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights learned from about ``training_rows`` rows of ``labels``, or all if there are fewer.
 
-    Rows without an id, text or label are left out.  Without any labelled text
+    Rows without an id, text or label are left out.  An id counts once, with its
+    highest label and the first of its texts in byte order.  Without any labelled text
     the model has no weights and scores everything one half.
     """
     ship_package(df.sparkSession)
@@ -94,7 +95,8 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     share = min(1.0, training_rows / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .filter(F.col("text").isNotNull()).join(F.broadcast(picked), "id").select("label", "text")
+        .filter(F.col("text").isNotNull()).join(F.broadcast(picked), "id") \
+        .groupBy("id").agg(F.max("label").alias("label"), F.min("text").alias("text")).select("label", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
