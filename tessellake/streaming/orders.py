@@ -1,8 +1,8 @@
 """Structured Streaming forms of the lake feeds.
 
 Every stream reads Parquet files landing in a folder (files whose name
-matches the feed's pattern), keeps its progress in a checkpoint under the
-lake, and runs with ``trigger(availableNow=True)``: it processes whatever has
+matches the feed's pattern, and files inside folders whose name does), keeps
+its progress in a checkpoint under the lake, and runs with ``trigger(availableNow=True)``: it processes whatever has
 landed, then stops.  Running it again resumes from the checkpoint, so each
 file is processed once.  Sinks are either Spark's file sink (exactly-once
 through its commit log) or ``foreachBatch`` writers that overwrite a folder
@@ -30,8 +30,11 @@ def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
-    """New Parquet files in ``folder`` whose names match ``pattern``, read with a declared schema."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    """New Parquet files in ``folder`` whose names match ``pattern``, read with a declared schema.
+
+    A match may also be a folder, as Spark writes a table; then the files in it are read.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -70,3 +70,10 @@ def test_visits_are_checked_as_they_land(spark, feed):
     assert [r.path for r in streams.stream_silver_visits(spark, feed.folder).collect()] == ["/a"]
     feed("site_visits_2", [(3, "/c", "1.2.3.4", "2025-03-01T11:00:00Z"), (3, "/d", "1.2.3.4", "not-a-date")], streams.VISIT_SCHEMA)
     assert sorted(r.path for r in streams.stream_silver_visits(spark, feed.folder).collect()) == ["/a", "/c"]
+
+
+def test_bronze_reads_a_table_that_is_a_folder_of_files(spark, tmp_path):
+    feed = spark.createDataFrame(FIRST, streams.ORDER_SCHEMA).repartition(3)
+    for landed in (1, 2):
+        feed.write.mode("append").parquet(f"{tmp_path}/shop_orders.parquet")
+        assert streams.bronze_orders_stream_ingest(spark, str(tmp_path)).count() == landed * len(FIRST)
