@@ -77,3 +77,13 @@ def test_bronze_reads_a_table_that_is_a_folder_of_files(spark, tmp_path):
     for landed in (1, 2):
         feed.write.mode("append").parquet(f"{tmp_path}/shop_orders.parquet")
         assert streams.bronze_orders_stream_ingest(spark, str(tmp_path)).count() == landed * len(FIRST)
+
+
+def test_gold_kpis_read_a_table_that_is_a_folder_of_files(spark, tmp_path):
+    spark.createDataFrame(FIRST, streams.ORDER_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    person = (1, "A", "B", "a@example.org", None, 30, "FR", "Lyon", None, True, "2025-01-01", DAY)
+    spark.createDataFrame([person], "customer_id long, first_name string, last_name string, email string, phone string, age int, country string, "
+                                    "city string, gender string, marketing_consent boolean, signup_date string, landed_at timestamp_ntz") \
+        .write.parquet(f"{tmp_path}/shop_customers.parquet")
+    got = {(r.kind, r.name, r["rank"]): r.revenue for r in streams.stream_gold_kpis(spark, str(tmp_path)).collect()}
+    assert got == {("country", "FR", None): 90.0, ("top_product", "7", 1): 90.0}
