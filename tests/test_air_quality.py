@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from tessellake.plans import air_quality as aq
 from tessellake.plans import air_quality_sql as sql
 

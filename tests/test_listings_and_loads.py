@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from tessellake.functions.html_tree import parse_page
 from tessellake.plans import app_events, app_events_sql, catalog, catalog_sql, corpus, crop, listings, order_loads, order_loads_sql
 from tessellake.sources.lake import Lake

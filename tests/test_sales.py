@@ -2,7 +2,7 @@ from decimal import ROUND_FLOOR, ROUND_HALF_EVEN, Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from reference_sql import assert_same_rows, duck
 from tessellake.plans import corpus, sales, sales_sql
 from tessellake.sources.lake import Lake
 
