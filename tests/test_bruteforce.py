@@ -187,3 +187,12 @@ def test_html_helpers():
                      ("image", "https://site.example/dir/pic.png", "A <b>", True),
                      ("link", "https://other.example/y", None, False)]
     assert decode_entities("&amp;lt; &#233; &#xE9; &nbsp;") == "&lt; é é  "
+
+
+def test_silhouette_is_the_same_for_any_size_of_block(spark, sf0001):
+    whole, cut = ({r.band: (r.points, round(r.mean_silhouette, 9)) for r in segments.frequency_band_silhouette(spark, sf0001, n).collect()}
+                  for n in (10_000, 50))
+    assert whole == cut
+    pts = spark.createDataFrame([(0, 0, 0.0, 1.0, 2.0), (0, 2, 3.0, 1.0, 6.0)], "block int, band int, z_recency double, z_frequency double, z_monetary double")
+    packed = segments._pack_points(pts.toArrow()).to_pylist()[0]
+    assert packed["sizes"] == [1, 0, 1]
