@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellake.llm.components import connected_components, forest
+from tessellake.llm.components import forest
 from tessellake.llm.texts import text_chunks
+from tessellake.operators.components import connected_components
 from tessellake.session import ship_package
 from tessellake.sources.lake import Lake
 from tessellake.sources.tables import read_table
