@@ -44,3 +44,14 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     n = raw.count()
     assert abs(len(a) - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
     assert a == sorted(aq.readings_seeded_sample(spark, sf001).collect())
+
+
+def test_readings_are_parsed_once_and_dealt_out_once(spark):
+    rows = [("s", "2025-01-01 10:05:00", "NO2", "ug", "4,5"), ("s", "01/01/2025 10:05", "NO2", "ug", "3"), ("s", "2025-01-01 10:30:00", "NO2", "ug", "6"),
+            ("s", "2025-01-01 11:00:00", "NO2", "ug", "-1"), ("s", "soon", "NO2", "ug", "1")]
+    raw = spark.createDataFrame(rows, "station_id string, timestamp string, pollutant string, unit string, value string")
+    stations = spark.createDataFrame([("s", "S", "Lyon", "urban")], "station_id string, station_name string, city string, station_type string")
+    hourly = aq.hourly_series(aq.valid_readings(raw), stations)
+    assert [(r.hour, r.value_mean, r.value_min, r.measurement_count) for r in hourly.collect()] == [(10, 4.5, 3.0, 2)]
+    plan = aq.valid_readings(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line)
