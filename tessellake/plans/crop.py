@@ -10,14 +10,16 @@ from __future__ import annotations
 import json
 import math
 import time
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tessellake.functions import distributions as dist
 from tessellake.operators.ranking import running_totals
 from tessellake.session import ship_package
-from tessellake.sources.lake import Lake, list_dirs, write_text_file
+from tessellake.sources.lake import Lake, list_dirs, run_stamp, write_text_file
 from tessellake.sources.tables import read_table
 
 LABEL = "hg_ha_yield"
@@ -380,23 +382,79 @@ def crop_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuning, importance, registry
 
+def leaf_values(tree: dict, depth: int) -> np.ndarray:
+    """What each leaf of a tree predicts, in order, once the tree is cut at ``depth``."""
+    values, todo = [], [(0, 0, tree["pred"][0])]
+    while todo:
+        node, level, value = todo.pop()
+        if level <= depth:
+            value = tree["pred"][node]
+        if tree["left"][node] < 0:
+            values.append(value)
+        else:
+            todo += [(tree[side][node], level + 1, value) for side in ("right", "left")]
+    return np.array(values)
+
+
+def errors_by_depth(spark: SparkSession, model: PipelineModel, rows: DataFrame, depths: list[int]) -> list[float]:
+    """RMSE on ``rows`` of a forest cut at each of ``depths``.
+
+    Trees grow level by level, so a forest fitted with a lower limit and the same seed is this one without its lower levels.
+    """
+    path = Lake(spark).path(f"models/crop_yield_folds/v={run_stamp()}")
+    model.write().save(path)
+    trees = _forest_nodes(spark, path)
+    values = [[leaf_values(t, depth) for t in trees] for depth in depths]
+
+    def square_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = batch.column("leaves").flatten().to_numpy().reshape(len(batch), len(trees)).astype(int)
+            label = batch.column("label").to_numpy()
+            found = [sum(v[leaves[:, i]] for i, v in enumerate(cut)) / len(trees) for cut in values]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(depths)), pa.int32()), pa.array([((f - label) ** 2).sum() for f in found], pa.float64()),
+                                              pa.array([len(batch)] * len(depths), pa.int64())], ["cut", "total", "n"])
+
+    reached = model.transform(rows).select(vector_to_array("leaves").alias("leaves"), F.col(LABEL).cast("double").alias("label"))
+    sums = reached.mapInArrow(square_errors, "cut int, total double, n long").groupBy("cut").agg(F.sqrt(F.sum("total") / F.sum("n")).alias("rmse"))
+    return [r["rmse"] for r in sums.orderBy("cut").collect()]
+
+
+def cross_validate(data: DataFrame, forest: RandomForestRegressor, sizes: list[int], depths: list[int], folds: int = 3) -> dict[tuple[int, int], list[float]]:
+    """Validation RMSE per value of the column ``fold``, for each number of trees and depth.
+
+    Features are fitted on the other folds' rows, once for all forests; a forest is fitted once for all depths.
+    """
+    ship_package(data.sparkSession)
+    errors = {(size, depth): [] for size in sizes for depth in depths}
+    for fold in range(folds):
+        rest = data.filter(F.col("fold") != fold)
+        features = Pipeline(stages=feature_stages()).fit(rest)
+        known, unseen = (features.transform(rows).select("features", LABEL).persist() for rows in (rest, data.filter(F.col("fold") == fold)))
+
+        def fit(size: int) -> list[float]:
+            deepest = forest.copy({forest.numTrees: size, forest.maxDepth: max(depths), forest.leafCol: "leaves"})
+            return errors_by_depth(data.sparkSession, Pipeline(stages=[deepest]).fit(known), unseen, depths)
+
+        with ThreadPoolExecutor(len(sizes)) as pool:
+            for size, found in zip(sizes, pool.map(inheritable_thread_target(data.sparkSession)(fit), sizes)):
+                for depth, rmse in zip(depths, found):
+                    errors[size, depth].append(rmse)
+        known.unpersist()
+        unseen.unpersist()
+    return errors
+
+
 def crop_yield_model_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Three-fold grid search of forest size and depth, ranked by mean validation RMSE; best refit saved."""
     train = with_split(spark, root).filter(F.col("split") == "train")
     fold = F.pmod(F.xxhash64(F.lit(SEED + 1), *[F.col(c) for c in crops(spark, root).columns]), F.lit(3)).cast("int")
     train = train.withColumn("fold", fold).cache()
     rf = RandomForestRegressor(featuresCol="features", labelCol=LABEL, seed=SEED)
-    pipe = Pipeline(stages=[*feature_stages(), rf])
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5, 10]).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=3, foldCol="fold", seed=SEED,
-                        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"), parallelism=2)
-    model = cv.fit(train)
-    rows = []
-    for params, mean, std in zip(grid, model.avgMetrics, model.stdMetrics):
-        rows.append((params[rf.numTrees], params[rf.maxDepth], float(mean), float(std)))
+    rows = [(trees, depth, float(np.mean(errors)), float(np.std(errors)))
+            for (trees, depth), errors in cross_validate(train, rf, [20, 50], [5, 10]).items()]
     ranked = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
     out = [(t, d, m, s, i + 1) for i, (t, d, m, s) in enumerate(ranked)]
-    best = model.bestModel
+    best = Pipeline(stages=[*feature_stages(), rf.copy({rf.numTrees: ranked[0][0], rf.maxDepth: ranked[0][1]})]).fit(train)
     best.write().overwrite().save(Lake(spark).path("models/crop_yield_tuned/v=" + str(int(time.time() * 1000))))
     train.unpersist()
     return spark.createDataFrame(out, "trees int, max_depth int, mean_rmse double, std_rmse double, rank int")

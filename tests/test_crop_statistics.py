@@ -4,6 +4,8 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import RandomForestRegressor
 
 from tessellake.plans import air_quality, air_stats, crop
 
@@ -94,3 +96,20 @@ def test_pairwise_station_types(spark, sf0001):
         assert r.mean_diff == pytest.approx(groups[b].mean() - groups[a].mean())
         assert r.q == pytest.approx(abs(r.mean_diff) / np.sqrt(within / 2 * (1 / len(groups[a]) + 1 / len(groups[b]))))
         assert r.reject == (r.p_adj < 0.05) == (r.ci_low > 0 or r.ci_high < 0)
+
+
+def test_a_forest_is_fitted_once_for_all_depths(spark, monkeypatch):
+    # made-up yields that depend on all columns
+    rng = np.random.default_rng(5)
+    rows = [("AB"[i % 2], "xyz"[i % 3], *map(float, x), float(1000 * (i % 3) + 300 * x[0] + 100 * x[1] * x[3]), i % 4 % 3) for i, x in enumerate(rng.random((240, 4)))]
+    data = spark.createDataFrame(rows, ["area", "item", *crop.NUMERIC, crop.LABEL, "fold"]).coalesce(2).cache()
+    forest = RandomForestRegressor(featuresCol="features", labelCol=crop.LABEL, seed=crop.SEED)
+    fitted, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, *args: fitted.append(self.getNumTrees()) or fit(self, *args))
+    errors = crop.cross_validate(data, forest, [4], [2, 5])
+    assert fitted == [4] * 3
+    for (trees, depth), found in errors.items():
+        for fold, error in enumerate(found):
+            stages = [*crop.feature_stages(), forest.copy({forest.numTrees: trees, forest.maxDepth: depth})]
+            scored = Pipeline(stages=stages).fit(data.filter(f"fold != {fold}")).transform(data.filter(f"fold = {fold}")).toPandas()
+            assert error == pytest.approx(((scored.prediction - scored[crop.LABEL]) ** 2).mean() ** 0.5, rel=1e-9)
